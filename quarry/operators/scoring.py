@@ -72,10 +72,18 @@ def _similarities(q_lengths, q_mat, q_norms2, c_lengths, c_mat):
 
 
 def _score_pass(vectors: DataFrame, rows: list, id_cols: list[str], vector_col: str,
-                threshold: float | None, keep_all: bool, exclude_self: str | None) -> DataFrame:
+                threshold: float | None, keep_all: bool, exclude_self: str | None,
+                cell_col: str | None = None, probes: dict | None = None) -> DataFrame:
     spark = vectors.sparkSession
     q_ids, q_mat, q_len, q_norms2 = _query_matrix(rows)
-    shared = spark.sparkContext.broadcast((q_ids, q_mat, q_len, q_norms2))
+    allowed = None
+    if cell_col is not None:
+        n_cells = 1 + max((c for cells in probes.values() for c in cells), default=0)
+        allowed = np.zeros((n_cells + 1, len(q_ids)), dtype=bool)
+        for j, qid in enumerate(q_ids):
+            for c in probes.get(int(qid), ()):
+                allowed[c, j] = True
+    shared = spark.sparkContext.broadcast((q_ids, q_mat, q_len, q_norms2, allowed))
     fields = [f for f in vectors.schema.fields if f.name in id_cols]
     out_schema = T.StructType([T.StructField("query_id", T.LongType())] + fields
                               + [T.StructField("similarity", T.DoubleType())])
@@ -84,12 +92,16 @@ def _score_pass(vectors: DataFrame, rows: list, id_cols: list[str], vector_col:
                              + [pa.field("similarity", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, qm, ql, qn = shared.value
+        ids, qm, ql, qn, allow = shared.value
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             c_len, c_mat = _vectors(batch, vector_col)
             sims, valid = _similarities(ql, qm, qn, c_len, c_mat)
+            if allow is not None:
+                cells = batch.column(cell_col).to_numpy(zero_copy_only=False).astype(np.int64)
+                cells = np.where((cells >= 0) & (cells < allow.shape[0] - 1), cells, allow.shape[0] - 1)
+                valid = valid & allow[cells]
             if exclude_self is not None:
                 own = batch.column(exclude_self).to_numpy(zero_copy_only=False)
                 sims = np.where(own[:, None] == ids[None, :], np.nan, sims)
@@ -114,7 +126,8 @@ def _score_pass(vectors: DataFrame, rows: list, id_cols: list[str], vector_col:
             cols.append(sim_arr)
             yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
-    return vectors.select(*id_cols, vector_col).mapInArrow(score, out_schema)
+    extra = [cell_col] if cell_col is not None and cell_col not in id_cols else []
+    return vectors.select(*id_cols, *extra, vector_col).mapInArrow(score, out_schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -128,14 +141,16 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 def score_against_queries(vectors: DataFrame, queries: DataFrame, id_cols: list[str],
                           vector_col: str = "embedding", threshold: float | None = None,
-                          keep_all: bool = False, exclude_self: str | None = None) -> DataFrame:
+                          keep_all: bool = False, exclude_self: str | None = None,
+                          cell_col: str | None = None, probes: DataFrame | None = None) -> DataFrame:
     """Rows (query_id, *id_cols, similarity) for every vector and query.
 
     ``queries`` has ``query_id`` and ``embedding``.  With ``keep_all`` every
     pair is returned (similarity may be null); otherwise only defined
     similarities at or above ``threshold``.  ``exclude_self`` names a vector
     id column that must differ from the query id (nearest-neighbour search of
-    a table against itself).
+    a table against itself).  With ``cell_col`` and ``probes`` (query_id,
+    cell), a vector is scored only against the queries that probe its cell.
     """
     qv = queries.select(F.col("query_id").cast("bigint").alias("query_id"),
                         F.col("embedding").alias("embedding"))
@@ -151,9 +166,16 @@ def score_against_queries(vectors: DataFrame, queries: DataFrame, id_cols: list[
     for p in range(passes):
         part = qv if passes == 1 else qv.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == p)
         rows = [(r["query_id"], r["embedding"]) for r in part.collect()]
-        if rows:
-            parts.append(_score_pass(vectors, rows, id_cols, vector_col, threshold, keep_all,
-                                     exclude_self))
+        if not rows:
+            continue
+        probe_map = None
+        if cell_col is not None:
+            wanted = {r[0] for r in rows}
+            probe_map = {}
+            for r in probes.where(F.col("query_id").isin(list(wanted))).collect():
+                probe_map.setdefault(int(r["query_id"]), []).append(int(r["cell"]))
+        parts.append(_score_pass(vectors, rows, id_cols, vector_col, threshold, keep_all,
+                                 exclude_self, cell_col, probe_map))
     out = parts[0]
     for extra in parts[1:]:
         out = out.unionByName(extra)

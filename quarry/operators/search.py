@@ -146,3 +146,53 @@ def hybrid_search(chunks: DataFrame, postings: DataFrame, documents: DataFrame,
     texts = chunks.select("embedding_id", "chunk_text", "chunk_type")
     with_text = ranked.join(texts, "embedding_id", "left")
     return attach_documents(with_text, documents).select(*HYBRID_COLUMNS)
+
+
+def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
+               queries: DataFrame, encoder: Encoder | None = None, n_probe: int = 8,
+               limit: int = DEFAULT_LIMIT, similarity_threshold: float = DEFAULT_THRESHOLD,
+               qvecs: DataFrame | None = None) -> DataFrame:
+    """Semantic search that scores only chunks in the ``n_probe`` cells nearest each query.
+
+    ``indexed_chunks`` is the cell-partitioned chunk table (with ``cell``);
+    the filter on the probed cells prunes its partitions at the scan.  Rows
+    returned are exact; only chunks in unprobed cells can be missed.
+    """
+    from quarry.operators.vector_index import probe_cells
+
+    qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
+    probes = probe_cells(qvecs, centroids, n_probe)
+    cells = sorted({r["cell"] for r in probes.select("cell").distinct().collect()})
+    live = (indexed_chunks.where(F.col("cell").isin(cells))
+            .join(documents.select("document_id"), "document_id", "left_semi"))
+    scored = score_against_queries(live, qvecs, ["embedding_id", "document_id", "chunk_index"],
+                                   threshold=similarity_threshold, cell_col="cell", probes=probes)
+    hits = top_k(scored, limit, [F.col("similarity").desc(), F.col("document_id"),
+                                 F.col("chunk_index"), F.col("embedding_id")])
+    texts = indexed_chunks.select("embedding_id", "chunk_text")
+    out = hits.join(texts, "embedding_id").join(documents.select("document_id"), "document_id")
+    return out.select("query_id", "rank", "document_id", "chunk_text",
+                      F.col("similarity").alias("similarity_score"))
+
+
+def nearest_neighbours(vectors: DataFrame, k: int = 10, id_col: str = "vec_id",
+                       label_col: str | None = "label") -> DataFrame:
+    """For every vector, its k most similar other vectors (ties by the other id).
+
+    The table is its own query batch, scored in passes of bounded size; the
+    vector length comes from the data.
+    """
+    q = vectors.select(F.col(id_col).cast("bigint").alias("query_id"), "embedding")
+    scored = score_against_queries(vectors.select(id_col, "embedding"), q, [id_col],
+                                   exclude_self=id_col)
+    ranked = top_k(scored, k, [F.col("similarity").desc(), F.col(id_col)], rank_col="neighbour_rank")
+    out = ranked.select(F.col("query_id").alias(id_col), "neighbour_rank",
+                        F.col(id_col).alias("neighbour_id"), "similarity")
+    if label_col is None:
+        return out
+    labels = vectors.select(id_col, label_col)
+    mine = labels.withColumnRenamed(label_col, "_mine")
+    theirs = labels.select(F.col(id_col).alias("neighbour_id"), F.col(label_col).alias("_theirs"))
+    return (out.join(mine, id_col, "left").join(theirs, "neighbour_id", "left")
+            .select(id_col, "neighbour_rank", "neighbour_id", "similarity",
+                    (F.col("_mine") == F.col("_theirs")).alias("same_label")))

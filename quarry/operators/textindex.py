@@ -73,15 +73,31 @@ def build_lexicon(tokens_df: DataFrame) -> DataFrame:
     return counts.select("token", lexeme_udf(F.col("token")).alias("lexeme"), "n_occurrences")
 
 
+# Up to this many distinct tokens the lexicon is broadcast to the token scan;
+# beyond it, tokens and lexicon meet in a shuffle join.
+MAX_BROADCAST_LEXICON = 2_000_000
+
+
+def lexicon_of(tokens_df: DataFrame) -> DataFrame:
+    """(token, lexeme) for every distinct non-stop token, each stemmed once."""
+    distinct = tokens_df.where(~F.col("is_stop")).select("token").distinct()
+    return distinct.select("token", lexeme_udf(F.col("token")).alias("lexeme"))
+
+
 def postings_from_tokens(tokens_df: DataFrame) -> DataFrame:
     """Postings (lexeme, document_id, field, positions, field_offset) of tokenised documents.
 
-    ``tokens_df`` must be partitioned by document_id (as ``tokenize_fields``
-    leaves it), so grouping by (document_id, field, lexeme) and the
-    per-document offset windows reuse that partitioning.
+    Distinct tokens are stemmed once into a lexicon, which joins the token
+    rows map-side when its checked size allows; the token rows then stay
+    partitioned by document_id (as ``tokenize_fields`` leaves them), so
+    grouping by (document_id, field, lexeme) and the per-document offset
+    windows need no further shuffle.
     """
-    kept = (tokens_df.where(~F.col("is_stop"))
-            .withColumn("lexeme", lexeme_udf(F.col("token")))
+    lexicon = lexicon_of(tokens_df)
+    n_tokens = lexicon.count()
+    if n_tokens <= MAX_BROADCAST_LEXICON:
+        lexicon = F.broadcast(lexicon)
+    kept = (tokens_df.where(~F.col("is_stop")).join(lexicon, "token")
             .withColumn("position", F.least(F.col("position"), F.lit(MAX_POSITION))))
     grouped = (kept.groupBy("document_id", "field", "lexeme")
                .agg(F.slice(F.array_distinct(F.array_sort(F.collect_list("position"))), 1,
@@ -129,7 +145,8 @@ def refresh_text_index(postings: DataFrame, old_documents: DataFrame,
     unchanged = both.where(F.col("_old") == F.col("_new")).select("document_id")
     kept = postings.join(unchanged, "document_id", "left_semi")
     changed = new_documents.join(unchanged, "document_id", "left_anti")
-    return kept.unionByName(build_text_index(changed))
+    cols = ["lexeme", "document_id", "field", "positions", "field_offset"]
+    return kept.select(*cols).unionByName(build_text_index(changed).select(*cols))
 
 
 def analyze_queries(queries: DataFrame) -> DataFrame:

@@ -43,17 +43,18 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    It is read from the session.  Jobs that write intermediate tables or
-    streaming progress put them under a fresh subfolder of it, so that a lost
-    executor or a restarted job finds them again.
+    It is read from the session (or from a checkpoint folder set on the
+    context).  Jobs that write intermediate tables or streaming progress put
+    them under a fresh subfolder of it, so that a lost executor or a
+    restarted job finds them again.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
