@@ -106,14 +106,31 @@ PAYLOAD_COLUMNS = ("title", "abstract", "full_text", "pub_year", "doi", "pmid",
                    "subject_areas", "keywords", "author_highlights", "word_count", "status")
 
 
-def upsert_documents(stored: DataFrame, winners: DataFrame, ts: Column) -> DataFrame:
+def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Winners whose ingest_seq is above the one that set the stored row (``source_seq``).
+
+    Stored rows without a recorded sequence (loaded before sequences were
+    kept) are always replaced.
+    """
+    seen = stored.groupBy("doc_id").agg(F.max("source_seq").alias("_seen"))
+    return (winners.join(seen, "doc_id", "left")
+            .where(F.col("_seen").isNull() | (F.col("ingest_seq") > F.col("_seen"))).drop("_seen"))
+
+
+def upsert_documents(stored: DataFrame, winners: DataFrame, ts: Column,
+                     track_seq: bool = False) -> DataFrame:
     """The documents table after merging the winners by doc_id (all 24 stored columns).
 
     Stored rows whose key a winner has take its payload, even new nulls, and
     keep their identity and creation time; other winners become new rows.
+    With ``track_seq`` the table also keeps ``source_seq``, the ingest_seq of
+    the record that last set each row.
     """
+    if track_seq and "source_seq" not in stored.columns:
+        stored = stored.withColumn("source_seq", F.lit(None).cast("bigint"))
+    extra = [F.col("ingest_seq").alias("_new_source_seq")] if track_seq else []
     batch = winners.select(
-        "doc_id", *[F.col(c).alias(f"_new_{c}") for c in PAYLOAD_COLUMNS],
+        "doc_id", *[F.col(c).alias(f"_new_{c}") for c in PAYLOAD_COLUMNS], *extra,
         F.lit(True).alias("_in_batch"))
     batch = batch.withColumn("_new_asjc_codes", F.col("_new_asjc_codes").cast("array<int>"))
     old = stored.withColumn("_stored", F.lit(True))
@@ -123,7 +140,7 @@ def upsert_documents(stored: DataFrame, winners: DataFrame, ts: Column) -> DataF
     out = []
     for field in stored.schema.fields:
         name = field.name
-        if name in PAYLOAD_COLUMNS:
+        if name in PAYLOAD_COLUMNS or (track_seq and name == "source_seq"):
             c = F.when(in_batch, F.col(f"_new_{name}")).otherwise(F.col(name))
         elif name == "document_id":
             c = F.when(is_stored, F.col(name)).otherwise(new_document_id(F.col("doc_id")))

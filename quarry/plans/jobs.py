@@ -459,3 +459,40 @@ def document_author_list(spark, folder):
     return bibliography.document_author_list(_t(spark, folder, "authors"),
                                              _t(spark, folder, "article_authors"),
                                              _t(spark, folder, "stored_documents"))
+
+
+# Streaming ---------------------------------------------------------------
+
+def stream_search_counts(spark, folder):
+    """Stream the search log through the hourly counter until it is drained."""
+    from quarry.streaming.search_counts import read_search_counts, start_search_counts
+
+    out = new_work_dir(spark, "stream-search-counts")
+    q = start_search_counts(spark, corpus.table_path(folder, "search_log"), out)
+    q.processAllAvailable()
+    q.stop()
+    return read_search_counts(spark, out)
+
+
+def stream_semantic_search(spark, folder):
+    """Answer the semantic requests of the search log as a stream, until it is drained."""
+    from quarry.streaming.semantic_requests import read_semantic_results, start_semantic_requests
+
+    chunks, docs = _store(spark, folder)
+    out = new_work_dir(spark, "stream-semantic")
+    q = start_semantic_requests(spark, corpus.table_path(folder, "search_log"), chunks, docs, out)
+    q.processAllAvailable()
+    q.stop()
+    return read_semantic_results(spark, out)
+
+
+def stream_ingest_articles(spark, folder):
+    """Load the article feed as a stream of files into versioned store folders."""
+    from quarry.streaming.ingest_stream import current_documents, start_stream_ingest
+
+    chunks, docs = _store(spark, folder)
+    out = new_work_dir(spark, "stream-ingest")
+    q = start_stream_ingest(spark, corpus.table_path(folder, "articles"), docs, chunks, out)
+    q.processAllAvailable()
+    q.stop()
+    return current_documents(spark, out).select(*loading_columns())
