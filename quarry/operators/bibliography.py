@@ -75,3 +75,46 @@ def document_author_list(authors: DataFrame, article_authors: DataFrame, documen
     grouped = named.groupBy("document_id").agg(F.array_sort(F.collect_list(entry)).alias("_e"))
     return grouped.select("document_id", F.transform("_e", lambda x: x["name"]).alias("names"),
                           F.size("_e").cast("int").alias("n_authors"))
+
+
+# Reference SQL of the results above (DuckDB dialect, tables as views by name).
+_DOI = (r"nullif(lower(regexp_replace({c}, '^[\x09-\x0D\x1C-\x20\x85\p{{Z}}]+|"
+        r"[\x09-\x0D\x1C-\x20\x85\p{{Z}}]+$', '', 'g')), '')")
+
+RESOLVE_CITATIONS_SQL = f"""
+SELECT DISTINCT c.bib_id, c.document_id AS citing_document_id, d.document_id AS cited_document_id
+FROM citations c JOIN stored_documents d ON {_DOI.format(c='c.doi')} = {_DOI.format(c='d.doi')}
+"""
+
+CITATION_COUNTS_SQL = f"""
+WITH l AS ({RESOLVE_CITATIONS_SQL}),
+x AS (SELECT * FROM l WHERE citing_document_id <> cited_document_id)
+SELECT d.document_id, count(DISTINCT x.citing_document_id) AS n_citing_documents,
+       count(x.bib_id) AS n_entries
+FROM (SELECT DISTINCT document_id FROM stored_documents) d
+LEFT JOIN x ON x.cited_document_id = d.document_id GROUP BY d.document_id
+"""
+
+AUTHOR_DOCUMENTS_SQL = """
+WITH l AS (SELECT DISTINCT a.* FROM article_authors a
+           WHERE a.document_id IN (SELECT document_id FROM stored_documents))
+SELECT au.author_id, count(DISTINCT l.document_id) AS n_documents,
+       count(DISTINCT CASE WHEN l.author_order = 1 THEN l.document_id END) AS n_first
+FROM authors au LEFT JOIN l ON l.author_id = au.author_id GROUP BY au.author_id
+"""
+
+DOCUMENT_AUTHOR_LIST_SQL = r"""
+WITH l AS (SELECT DISTINCT a.* FROM article_authors a
+           WHERE a.document_id IN (SELECT document_id FROM stored_documents)),
+n AS (SELECT l.document_id, l.author_id, l.author_order,
+             CASE WHEN au.first_name IS NULL
+                  THEN regexp_replace(au.last_name, '^[\x09-\x0D\x1C-\x20\x85\p{Z}]+|[\x09-\x0D\x1C-\x20\x85\p{Z}]+$', '', 'g')
+                  ELSE regexp_replace(au.first_name, '^[\x09-\x0D\x1C-\x20\x85\p{Z}]+|[\x09-\x0D\x1C-\x20\x85\p{Z}]+$', '', 'g')
+                       || ' ' ||
+                       regexp_replace(au.last_name, '^[\x09-\x0D\x1C-\x20\x85\p{Z}]+|[\x09-\x0D\x1C-\x20\x85\p{Z}]+$', '', 'g')
+             END AS name
+      FROM l JOIN authors au ON au.author_id = l.author_id)
+SELECT document_id, list(name ORDER BY author_order ASC NULLS LAST, author_id) AS names,
+       CAST(count(*) AS INTEGER) AS n_authors
+FROM n GROUP BY document_id
+"""

@@ -63,3 +63,34 @@ def documents_by_subject_code(documents: DataFrame, low: int = 1100, high: int =
     matched = F.array_sort(F.array_distinct(F.filter(codes, lambda c: c.between(low, high))))
     return (documents.select("document_id", matched.cast("array<int>").alias("matched"))
             .where(F.size("matched") > 0))
+
+
+# Reference SQL of the lookups above (DuckDB dialect, tables as views by name).
+CHUNKS_BY_TYPE_SQL = """
+SELECT embedding_id, document_id, chunk_type, chunk_index FROM stored_chunks
+WHERE chunk_type IN ('title', 'abstract')
+"""
+
+DOCUMENTS_BY_YEAR_RANGE_SQL = """
+SELECT document_id, doc_id, title, pub_year FROM stored_documents WHERE pub_year BETWEEN 2015 AND 2020
+"""
+
+DOCUMENTS_BY_SUBJECT_CODE_SQL = """
+SELECT document_id, CAST(list_sort(list_distinct(list_filter(asjc_codes, lambda c: c BETWEEN 1100 AND 1299)))
+       AS INTEGER[]) AS matched
+FROM stored_documents WHERE len(list_filter(asjc_codes, lambda c: c BETWEEN 1100 AND 1299)) > 0
+"""
+
+AUTHORS_BY_NAME_SQL = r"""
+SELECT author_id, first_name, last_name,
+       lower(regexp_replace(last_name, '^[\x09-\x0D\x1C-\x20\x85\p{Z}]+|[\x09-\x0D\x1C-\x20\x85\p{Z}]+$', '', 'g')) AS name_key,
+       email
+FROM authors
+WHERE starts_with(lower(regexp_replace(last_name, '^[\x09-\x0D\x1C-\x20\x85\p{Z}]+|[\x09-\x0D\x1C-\x20\x85\p{Z}]+$', '', 'g')), 'ka')
+"""
+
+SEARCHES_BY_TYPE_AND_TIME_SQL = """
+SELECT DISTINCT * FROM search_log
+WHERE replace(lower(search_type), '_', '') = 'hybrid'
+  AND created_at >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'
+"""

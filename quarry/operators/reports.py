@@ -50,3 +50,12 @@ def top_result_details(results: DataFrame) -> DataFrame:
                     _joined_list("keywords").alias("keywords_text"),
                     _joined_list("subject_areas").alias("subjects_text"),
                     _joined_list("asjc_codes").alias("codes_text")))
+
+
+# Reference SQL of the store statistics (DuckDB dialect, tables as views by name).
+CORPUS_STATS_SQL = """
+SELECT (SELECT count(*) FROM stored_documents) AS total_documents,
+       (SELECT count(*) FROM stored_chunks) AS total_embeddings,
+       (SELECT count(*) FROM stored_documents WHERE status = 'completed') AS completed_documents,
+       (SELECT max(created_at) FROM stored_documents) AS latest_document
+"""

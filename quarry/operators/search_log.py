@@ -104,3 +104,56 @@ def distinct_search_queries_approx(log: DataFrame, rsd: float = 0.01) -> DataFra
     return (d.groupBy("search_type")
             .agg(F.count(F.lit(1)).alias("n_searches"),
                  F.approx_count_distinct("q", rsd).alias("approx_distinct")))
+
+
+# Reference SQL of the results above (DuckDB dialect, tables as views by name).
+_WS = r"[\x09-\x0D\x1C-\x20\x85\p{Z}]"
+_NORM_TYPE = "replace(lower(search_type), '_', '')"
+_NORM_TEXT = (f"regexp_replace(regexp_replace(lower(query_text), '^{_WS}+|{_WS}+$', '', 'g'), "
+              f"'{_WS}+', ' ', 'g')")
+
+SEARCH_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM search_log"
+
+SEARCH_COUNTS_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM search_log)
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, {_NORM_TYPE} AS search_type,
+       count(*) AS n_searches, avg(execution_time_ms)::DOUBLE AS mean_ms,
+       count(*) FILTER (WHERE results_count = 0) AS zero_results
+FROM d WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_SEARCH_QUERIES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM search_log),
+n AS (SELECT {_NORM_TEXT} AS query_norm FROM d),
+c AS (SELECT query_norm, count(*) AS n_searches FROM n WHERE query_norm <> '' GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY n_searches DESC, query_norm) AS rank,
+             n_searches::DOUBLE / sum(n_searches) OVER () AS share FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, query_norm, n_searches, share FROM r WHERE rank <= 20
+"""
+
+SEARCH_LATENCY_QUANTILES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM search_log),
+v AS (SELECT {_NORM_TYPE} AS search_type, execution_time_ms AS ms FROM d
+      WHERE execution_time_ms IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY search_type ORDER BY ms) AS rn,
+             count(*) OVER (PARTITION BY search_type) AS n FROM v)
+SELECT search_type, max(n) AS n,
+       min(ms) FILTER (WHERE rn * 100 >= 50 * n) AS p50,
+       min(ms) FILTER (WHERE rn * 100 >= 95 * n) AS p95,
+       min(ms) FILTER (WHERE rn * 100 >= 99 * n) AS p99,
+       max(ms) AS max_ms
+FROM r GROUP BY 1
+"""
+
+VALIDATE_SEARCH_LOG_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM search_log),
+p AS (SELECT search_id, list_sort(list_filter([
+        CASE WHEN {_NORM_TYPE} NOT IN ('semantic', 'fulltext', 'hybrid') THEN 'bad_type' END,
+        CASE WHEN coalesce(regexp_replace(query_text, '^{_WS}+|{_WS}+$', '', 'g'), '') = ''
+             THEN 'empty_query' END,
+        CASE WHEN limit_results IS NULL OR limit_results < 1 THEN 'bad_limit' END,
+        CASE WHEN created_at IS NULL THEN 'no_time' END,
+        CASE WHEN results_count > limit_results THEN 'bad_count' END], lambda x: x IS NOT NULL)) AS problems
+      FROM d)
+SELECT search_id, problems FROM p WHERE len(problems) > 0
+"""
