@@ -118,21 +118,18 @@ def collapse_chunks(hits: DataFrame, chunk_score: str = "last") -> DataFrame:
                     F.col("_c.similarity_score").alias("similarity_score")))
 
 
-def hybrid_search(chunks: DataFrame, postings: DataFrame, documents: DataFrame, queries: DataFrame,
-                  encoder: Encoder | None = None, semantic_weight: float = DEFAULT_SEMANTIC_WEIGHT,
-                  limit: int = DEFAULT_LIMIT, chunk_score: str = "last",
-                  qvecs: DataFrame | None = None) -> DataFrame:
-    """Top documents by ``w * semantic + (1 - w) * full-text`` score (scores not normalised).
-
-    Each side fetches ``2 * limit`` rows; the semantic side counts chunks and
-    always uses the default threshold.  A missing side scores 0.
+def fuse_scores(semantic: DataFrame, text: DataFrame, semantic_weight: float = DEFAULT_SEMANTIC_WEIGHT,
+                limit: int = DEFAULT_LIMIT, chunk_score: str = "last") -> DataFrame:
+    """Merge ranked semantic chunk hits and full-text document hits into the top documents.
+
+    ``semantic`` has (query_id, rank, document_id, embedding_id,
+    similarity_score); ``text`` has (query_id, rank, document_id, rank_score).
+    A missing side scores 0; ties go to the first semantic rank (documents
+    without one last), then to the text rank.
     """
     w = float(semantic_weight)
-    qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
-    sem = collapse_chunks(semantic_hits(chunks, documents, qvecs, 2 * limit, DEFAULT_THRESHOLD),
-                          chunk_score)
-    txt = (fulltext_hits(postings, queries, 2 * limit)
-           .select("query_id", "document_id", F.col("rank").alias("text_rank"), "rank_score"))
+    sem = collapse_chunks(semantic, chunk_score)
+    txt = text.select("query_id", "document_id", F.col("rank").alias("text_rank"), "rank_score")
     both = sem.join(txt, ["query_id", "document_id"], "full")
     semantic_score = F.coalesce(F.col("similarity_score"), F.lit(0.0))
     fulltext_score = F.coalesce(F.col("rank_score"), F.lit(0.0))
@@ -141,8 +138,23 @@ def hybrid_search(chunks: DataFrame, postings: DataFrame, documents: DataFrame,
               .withColumn("combined_score", F.lit(w) * F.col("semantic_score")
                           + F.lit(1.0 - w) * F.col("fulltext_score"))
               .withColumn("rank_score", F.when(F.col("semantic_rank").isNull(), F.col("rank_score"))))
-    ranked = top_k(scored, limit, [F.col("combined_score").desc(), F.col("semantic_rank").asc_nulls_last(),
-                                   F.col("text_rank").asc_nulls_last(), F.col("document_id")])
+    return top_k(scored, limit, [F.col("combined_score").desc(), F.col("semantic_rank").asc_nulls_last(),
+                                 F.col("text_rank").asc_nulls_last(), F.col("document_id")])
+
+
+def hybrid_search(chunks: DataFrame, postings: DataFrame, documents: DataFrame, queries: DataFrame,
+                  encoder: Encoder | None = None, semantic_weight: float = DEFAULT_SEMANTIC_WEIGHT,
+                  limit: int = DEFAULT_LIMIT, chunk_score: str = "last",
+                  qvecs: DataFrame | None = None) -> DataFrame:
+    """Top documents by ``w * semantic + (1 - w) * full-text`` score (scores not normalised).
+
+    Each side fetches ``2 * limit`` rows; the semantic side counts chunks and
+    always uses the default threshold.  A missing side scores 0.
+    """
+    qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
+    sem = semantic_hits(chunks, documents, qvecs, 2 * limit, DEFAULT_THRESHOLD)
+    txt = fulltext_hits(postings, queries, 2 * limit)
+    ranked = fuse_scores(sem, txt, semantic_weight, limit, chunk_score)
     texts = chunks.select("embedding_id", "chunk_text", "chunk_type")
     with_text = ranked.join(texts, "embedding_id", "left")
     return attach_documents(with_text, documents).select(*HYBRID_COLUMNS)
