@@ -189,3 +189,68 @@ CLEAN_COLUMNS = ("ingest_seq", "doc_id", "title", "abstract", "full_text", "pub_
 def clean_articles(raw: DataFrame) -> DataFrame:
     """Cleaned document fields of each distinct record, before rejection and deduplication."""
     return cleaned_records(raw).select(*CLEAN_COLUMNS)
+
+
+# Reference SQL of the cleaning results (DuckDB dialect, tables as views by name).
+_WS = r"[\x09-\x0D\x1C-\x20\x85\p{Z}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _words_sql(x: str) -> str:
+    return f"len(regexp_extract_all({x}, '[^\\x09-\\x0D\\x1C-\\x20\\x85\\p{{Z}}]+'))"
+
+
+def _over_sql(x: str) -> str:
+    t = f"ltrim({x}, '0')"
+    return f"(length({t}) > 10 OR (length({t}) = 10 AND {t} > '2147483647'))"
+
+
+_DISTINCT_SQL = "SELECT DISTINCT * FROM articles"
+_JOINED_SQL = ("array_to_string(list_filter(list_transform(body_text, lambda x: " + _strip_sql("x")
+               + "), lambda x: x IS NOT NULL AND x <> ''), ' ')")
+
+CLEAN_TEXT_SQL = f"""
+WITH d AS ({_DISTINCT_SQL}), j AS (SELECT *, {_JOINED_SQL} AS joined FROM d)
+SELECT ingest_seq, coalesce({_strip_sql('title')}, '') AS title,
+       coalesce({_strip_sql('abstract')}, '') AS abstract,
+       substring(joined, 1, 50000) AS full_text, CAST(length(joined) AS INTEGER) AS body_chars
+FROM j
+"""
+
+_YEAR = "coredata['prism:publicationDate']['year']"
+PARSE_METADATA_SQL = f"""
+WITH d AS ({_DISTINCT_SQL}),
+y AS (SELECT *, coalesce(regexp_full_match({_YEAR}, '[0-9]+'), false) AS digits FROM d)
+SELECT ingest_seq,
+       CASE WHEN digits AND NOT {_over_sql(_YEAR)} THEN TRY_CAST({_YEAR} AS INTEGER) END AS pub_year,
+       nullif(coredata['doi'], '') AS doi, nullif(coredata['pmid'], '') AS pmid,
+       coalesce(digits AND {_over_sql(_YEAR)}, false) AS year_overflow
+FROM y
+"""
+
+
+def _list_sql(c: str) -> str:
+    return f"list_transform(coalesce({c}, []::VARCHAR[]), lambda x: coalesce({_strip_sql('x')}, ''))"
+
+
+_KEPT = "list_filter(coalesce(asjc, []::VARCHAR[]), lambda x: coalesce(regexp_full_match(x, '[0-9]+'), false))"
+CLEAN_ARRAYS_SQL = f"""
+WITH d AS ({_DISTINCT_SQL})
+SELECT ingest_seq, {_list_sql('keywords')} AS keywords, {_list_sql('subjareas')} AS subject_areas,
+       {_list_sql('author_highlights')} AS author_highlights,
+       list_transform({_KEPT}, lambda x: TRY_CAST(x AS BIGINT)) AS asjc_codes,
+       len(list_filter({_KEPT}, lambda x: {_over_sql('x')})) > 0 AS code_overflow
+FROM d
+"""
+
+WORD_COUNT_STATUS_SQL = f"""
+WITH d AS ({_DISTINCT_SQL}),
+c AS (SELECT ingest_seq, coalesce({_strip_sql('title')}, '') AS t, coalesce({_strip_sql('abstract')}, '') AS a,
+             coalesce({_JOINED_SQL}, '') AS b FROM d)
+SELECT ingest_seq, CAST({_words_sql('t')} + {_words_sql('a')} + {_words_sql('b')} AS INTEGER) AS word_count,
+       CASE WHEN t <> '' OR a <> '' OR b <> '' THEN 'completed' ELSE 'error' END AS status
+FROM c
+"""

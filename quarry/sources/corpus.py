@@ -85,3 +85,15 @@ def limit_corpus(raw: DataFrame, n: int | None = None) -> DataFrame:
         return (rows.withColumn("_split_rank", split_rank())
                 .orderBy("_split_rank", "ingest_seq").limit(int(n)).drop("_split_rank"))
     return union_splits(raw).where(F.col("feed_order") <= n).drop("feed_order")
+
+
+# Reference SQL of the feed reads (DuckDB dialect, tables as views by name).
+READ_CORPUS_SPLIT_SQL = "SELECT * FROM articles WHERE split = 'train'"
+
+LIMIT_CORPUS_SQL = "SELECT * FROM articles WHERE split IN ('train', 'test', 'validation')"
+
+UNION_SPLITS_SQL = """
+SELECT *, row_number() OVER (ORDER BY CASE split WHEN 'train' THEN 0 WHEN 'test' THEN 1 ELSE 2 END,
+                             ingest_seq) AS feed_order
+FROM articles WHERE split IN ('train', 'test', 'validation')
+"""

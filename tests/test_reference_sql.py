@@ -2,11 +2,19 @@
 
 import pytest
 
-from quarry.operators import bibliography, lookups, maintenance, reports, search_log
+from quarry.operators import bibliography, cleaning, lookups, maintenance, reports, search_log
 from quarry.plans import jobs
+from quarry.sources import corpus
 from tests.compare import duck, rows_of, same_rows
 
 CASES = [
+    (jobs.clean_text, cleaning.CLEAN_TEXT_SQL),
+    (jobs.parse_metadata, cleaning.PARSE_METADATA_SQL),
+    (jobs.clean_arrays, cleaning.CLEAN_ARRAYS_SQL),
+    (jobs.word_count_status, cleaning.WORD_COUNT_STATUS_SQL),
+    (jobs.read_corpus_split, corpus.READ_CORPUS_SPLIT_SQL),
+    (jobs.limit_corpus, corpus.LIMIT_CORPUS_SQL),
+    (jobs.union_splits, corpus.UNION_SPLITS_SQL),
     (jobs.search_log_dedup, search_log.SEARCH_LOG_DEDUP_SQL),
     (jobs.search_counts_daily, search_log.SEARCH_COUNTS_DAILY_SQL),
     (jobs.top_search_queries, search_log.TOP_SEARCH_QUERIES_SQL),
