@@ -69,14 +69,18 @@ def route_rejects(prepared: DataFrame) -> DataFrame:
 def latest_per_key(prepared: DataFrame) -> DataFrame:
     """For each doc_id, the accepted record with the highest ingest_seq, and how many it superseded.
 
-    Implemented as ``max(struct(ingest_seq, ...))`` per key: the partial
-    aggregate keeps one record per key and partition before the shuffle.
+    Only (doc_id, ingest_seq) pairs are aggregated, with a partial (map-side)
+    step, so a key held by very many records never gathers them in one task.
+    The winning sequence numbers then join back to the records, which stay
+    partitioned by ingest_seq from deduplication: full records are not
+    shuffled again.
     """
     accepted = prepared.where(F.col("reject_reason").isNull())
-    payload = [c for c in accepted.columns if c not in ("doc_id",)]
-    best = (accepted.groupBy("doc_id")
-            .agg(F.max(F.struct(*payload)).alias("_w"), F.count(F.lit(1)).alias("_n")))
-    return best.select("doc_id", "_w.*", (F.col("_n") - 1).alias("superseded"))
+    keys = (accepted.groupBy("doc_id")
+            .agg(F.max("ingest_seq").alias("ingest_seq"), (F.count(F.lit(1)) - 1).alias("superseded"))
+            .select("ingest_seq", "superseded"))
+    winners = accepted.join(keys, "ingest_seq")
+    return winners.select("doc_id", *[c for c in accepted.columns if c != "doc_id"], "superseded")
 
 
 def new_document_id(doc_id: Column) -> Column:
