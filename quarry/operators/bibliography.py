@@ -19,23 +19,44 @@ def normalise_doi(c: Column | str) -> Column:
     return F.when(d != "", d)
 
 
+def _cited_documents(documents: DataFrame) -> DataFrame:
+    """(cited_document_id, _doi) once per stored document and DOI; the small side of the links."""
+    return (documents.select(F.col("document_id").alias("cited_document_id"),
+                             normalise_doi("doi").alias("_doi"))
+            .where(F.col("_doi").isNotNull()).distinct())
+
+
 def resolve_citations(citations: DataFrame, documents: DataFrame) -> DataFrame:
-    """(bib_id, citing_document_id, cited_document_id) for entries whose DOI a document has."""
+    """(bib_id, citing_document_id, cited_document_id) for entries whose DOI a document has.
+
+    ``bib_id`` names one entry, so each entry meets each distinct cited
+    document once and the result needs no deduplication.  A DOI cited by a
+    large share of the entries makes one skewed join partition, which
+    adaptive execution splits.
+    """
     cites = (citations.select("bib_id", F.col("document_id").alias("citing_document_id"),
                               normalise_doi("doi").alias("_doi"))
              .where(F.col("_doi").isNotNull()))
-    docs = (documents.select(F.col("document_id").alias("cited_document_id"), normalise_doi("doi").alias("_doi"))
-            .where(F.col("_doi").isNotNull()))
-    return cites.join(docs, "_doi").select("bib_id", "citing_document_id", "cited_document_id").distinct()
+    return (cites.join(_cited_documents(documents), "_doi")
+            .select("bib_id", "citing_document_id", "cited_document_id"))
 
 
 def citation_counts(citations: DataFrame, documents: DataFrame) -> DataFrame:
-    """(document_id, n_citing_documents, n_entries) for every stored document, self-citations out."""
-    links = (resolve_citations(citations, documents)
+    """(document_id, n_citing_documents, n_entries) for every stored document, self-citations out.
+
+    Entries are first counted per (DOI, citing document) with map-side
+    partial aggregation, so a much-cited DOI reaches the join as one row per
+    citing document rather than one per entry.
+    """
+    per_doi = (citations.select(normalise_doi("doi").alias("_doi"),
+                                F.col("document_id").alias("citing_document_id"))
+               .where(F.col("_doi").isNotNull())
+               .groupBy("_doi", "citing_document_id").agg(F.count(F.lit(1)).alias("_n")))
+    links = (per_doi.join(_cited_documents(documents), "_doi")
              .where(F.col("citing_document_id") != F.col("cited_document_id")))
     per_cited = (links.groupBy("cited_document_id")
                  .agg(F.count_distinct("citing_document_id").alias("n_citing_documents"),
-                      F.count(F.lit(1)).alias("n_entries"))
+                      F.sum("_n").alias("n_entries"))
                  .withColumnRenamed("cited_document_id", "document_id"))
     ids = documents.select("document_id").distinct()
     return (ids.join(per_cited, "document_id", "left")

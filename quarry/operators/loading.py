@@ -201,11 +201,11 @@ def load_summary(raw: DataFrame, rejects: DataFrame, documents: DataFrame) -> Da
     def pct(c: Column) -> Column:
         return F.when(total > 0, F.round(F.lit(100.0) * c / total, 1)).cast("double")
 
-    stored = documents.agg(F.count(F.lit(1)).alias("stored_documents"))
-    return (counts.crossJoin(stored)
+    stored = documents.agg(F.count(F.lit(1))).scalar()
+    return (counts
             .select(total.cast("bigint").alias("total_records"),
                     F.col("successful").cast("bigint").alias("successful"),
                     (total - F.col("successful")).cast("bigint").alias("failed"),
                     pct(F.col("successful")).alias("success_pct"),
                     pct(total - F.col("successful")).alias("failure_pct"),
-                    F.col("stored_documents").cast("bigint").alias("stored_documents")))
+                    stored.cast("bigint").alias("stored_documents")))

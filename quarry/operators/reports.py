@@ -13,9 +13,9 @@ def corpus_stats(documents: DataFrame, chunks: DataFrame) -> DataFrame:
     d = documents.agg(F.count(F.lit(1)).cast("bigint").alias("total_documents"),
                       F.count_if(F.col("status") == "completed").cast("bigint").alias("completed_documents"),
                       F.max("created_at").alias("latest_document"))
-    c = chunks.agg(F.count(F.lit(1)).cast("bigint").alias("total_embeddings"))
-    return d.crossJoin(c).select("total_documents", "total_embeddings", "completed_documents",
-                                 "latest_document")
+    n_chunks = chunks.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+    return d.select("total_documents", n_chunks.alias("total_embeddings"), "completed_documents",
+                    "latest_document")
 
 
 def format_score(c) -> F.Column:

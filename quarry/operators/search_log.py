@@ -60,13 +60,12 @@ def top_search_queries(log: DataFrame, k: int = 20) -> DataFrame:
     norm = (dedup_searches(log).select(normalise_query_text("query_text").alias("query_norm"))
             .where(F.col("query_norm").isNotNull() & (F.col("query_norm") != "")))
     counts = norm.groupBy("query_norm").agg(F.count(F.lit(1)).alias("n_searches"))
-    total = counts.agg(F.sum("n_searches").alias("_total"))
+    total = counts.agg(F.sum("n_searches")).scalar()
     top = counts.orderBy(F.col("n_searches").desc(), F.col("query_norm")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("n_searches").desc(), F.col("query_norm"))).cast("int"))
-    return (ranked.crossJoin(total)
-            .select("rank", "query_norm", F.col("n_searches").cast("bigint").alias("n_searches"),
-                    (F.col("n_searches") / F.col("_total")).cast("double").alias("share")))
+    return ranked.select("rank", "query_norm", F.col("n_searches").cast("bigint").alias("n_searches"),
+                         (F.col("n_searches") / total).cast("double").alias("share"))
 
 
 def _latency(log: DataFrame) -> DataFrame:
