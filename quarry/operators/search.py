@@ -21,6 +21,11 @@ DEFAULT_THRESHOLD = 0.3
 DEFAULT_SEMANTIC_WEIGHT = 0.7
 PREVIEW_CHARS = 200
 
+# Hits are at most limit rows per query, so their size is known before any
+# search runs; up to this many rows they are broadcast to the chunk and
+# document scans that decorate them, which then need no shuffle.
+MAX_BROADCAST_HITS = 1_000_000
+
 DOCUMENT_RESULT_COLUMNS = ("document_id", "doc_id", "title", "abstract", "full_text_preview",
                            "keywords", "subject_areas", "asjc_codes")
 
@@ -35,6 +40,11 @@ def top_k(df: DataFrame, k: int, order: list[Column], partition: str = "query_id
             .where(F.col(rank_col) <= k))
 
 
+def bounded_hits(hits: DataFrame, n_queries: int, limit: int) -> DataFrame:
+    """``hits`` marked for broadcast when ``n_queries * limit`` rows fit the bound."""
+    return F.broadcast(hits) if n_queries * max(limit, 0) <= MAX_BROADCAST_HITS else hits
+
+
 def document_columns(documents: DataFrame) -> DataFrame:
     return documents.select(
         "document_id", "doc_id", "title", "abstract",
@@ -73,8 +83,10 @@ def semantic_search(chunks: DataFrame, documents: DataFrame, queries: DataFrame,
     """For each query, the top chunks by cosine similarity at or above the threshold."""
     qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
     hits = semantic_hits(chunks, documents, qvecs, limit, similarity_threshold)
+    n_queries = queries.count()
     texts = chunks.select("embedding_id", "chunk_text", "chunk_type")
-    out = attach_documents(hits.join(texts, "embedding_id"), documents)
+    with_text = bounded_hits(hits, n_queries, limit).join(texts, "embedding_id")
+    out = attach_documents(bounded_hits(with_text, n_queries, limit), documents)
     return out.select("query_id", "rank", *DOCUMENT_RESULT_COLUMNS, "chunk_text", "chunk_type",
                       "similarity_score")
 
@@ -92,7 +104,7 @@ def fulltext_hits(postings: DataFrame, queries: DataFrame, limit: int,
 def fulltext_search(postings: DataFrame, documents: DataFrame, queries: DataFrame,
                     limit: int = DEFAULT_LIMIT, analyzed: DataFrame | None = None) -> DataFrame:
     """For each query, the top documents holding all query lexemes in one field."""
-    hits = fulltext_hits(postings, queries, limit, analyzed)
+    hits = bounded_hits(fulltext_hits(postings, queries, limit, analyzed), queries.count(), limit)
     return attach_documents(hits, documents).select("query_id", "rank", *DOCUMENT_RESULT_COLUMNS,
                                                     "rank_score")
 
@@ -105,17 +117,18 @@ HYBRID_COLUMNS = ("query_id", "rank", *DOCUMENT_RESULT_COLUMNS, "chunk_text", "c
 def collapse_chunks(hits: DataFrame, chunk_score: str = "last") -> DataFrame:
     """One row per (query, document): its last (least similar) or best retrieved chunk.
 
-    Also keeps the document's first semantic rank, used to break ties.
+    Also keeps the document's first semantic rank, used to break ties, and
+    the chosen chunk's text and type when the hits carry them.
     """
     if chunk_score not in ("last", "best"):
         raise ValueError("chunk_score must be 'last' or 'best'")
     pick = F.max_by if chunk_score == "last" else F.min_by
-    payload = F.struct("embedding_id", "similarity_score")
+    carried = ["embedding_id", "similarity_score"] + [c for c in ("chunk_text", "chunk_type")
+                                                      if c in hits.columns]
     return (hits.groupBy("query_id", "document_id")
-            .agg(pick(payload, F.col("rank")).alias("_c"), F.min("rank").alias("semantic_rank"))
+            .agg(pick(F.struct(*carried), F.col("rank")).alias("_c"), F.min("rank").alias("semantic_rank"))
             .select("query_id", "document_id", "semantic_rank",
-                    F.col("_c.embedding_id").alias("embedding_id"),
-                    F.col("_c.similarity_score").alias("similarity_score")))
+                    *[F.col(f"_c.{c}").alias(c) for c in carried]))
 
 
 def fuse_scores(semantic: DataFrame, text: DataFrame, semantic_weight: float = DEFAULT_SEMANTIC_WEIGHT,
@@ -152,12 +165,13 @@ def hybrid_search(chunks: DataFrame, postings: DataFrame, documents: DataFrame,
     always uses the default threshold.  A missing side scores 0.
     """
     qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
+    n_queries = queries.count()
     sem = semantic_hits(chunks, documents, qvecs, 2 * limit, DEFAULT_THRESHOLD)
+    texts = chunks.select("embedding_id", "chunk_text", "chunk_type")
+    sem = bounded_hits(sem, n_queries, 2 * limit).join(texts, "embedding_id")
     txt = fulltext_hits(postings, queries, 2 * limit)
     ranked = fuse_scores(sem, txt, semantic_weight, limit, chunk_score)
-    texts = chunks.select("embedding_id", "chunk_text", "chunk_type")
-    with_text = ranked.join(texts, "embedding_id", "left")
-    return attach_documents(with_text, documents).select(*HYBRID_COLUMNS)
+    return attach_documents(bounded_hits(ranked, n_queries, limit), documents).select(*HYBRID_COLUMNS)
 
 
 def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
@@ -181,8 +195,10 @@ def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataF
                                    threshold=similarity_threshold, cell_col="cell", probes=probes)
     hits = top_k(scored, limit, [F.col("similarity").desc(), F.col("document_id"),
                                  F.col("chunk_index"), F.col("embedding_id")])
+    n_queries = queries.count()
     texts = indexed_chunks.select("embedding_id", "chunk_text")
-    out = hits.join(texts, "embedding_id").join(documents.select("document_id"), "document_id")
+    out = (bounded_hits(bounded_hits(hits, n_queries, limit).join(texts, "embedding_id"), n_queries, limit)
+           .join(documents.select("document_id"), "document_id"))
     return out.select("query_id", "rank", "document_id", "chunk_text",
                       F.col("similarity").alias("similarity_score"))
 
