@@ -73,7 +73,8 @@ def _similarities(q_lengths, q_mat, q_norms2, c_lengths, c_mat):
 
 def _score_pass(vectors: DataFrame, rows: list, id_cols: list[str], vector_col: str,
                 threshold: float | None, keep_all: bool, exclude_self: str | None,
-                cell_col: str | None = None, probes: dict | None = None) -> DataFrame:
+                cell_col: str | None = None, probes: dict | None = None,
+                keep_top: int | None = None) -> DataFrame:
     spark = vectors.sparkSession
     q_ids, q_mat, q_len, q_norms2 = _query_matrix(rows)
     allowed = None
@@ -113,6 +114,8 @@ def _score_pass(vectors: DataFrame, rows: list, id_cols: list[str], vector_col:
             else:
                 with np.errstate(invalid="ignore"):
                     keep = valid & (sims >= threshold) if threshold is not None else valid
+                if keep_top is not None and 0 < keep_top < sims.shape[0]:
+                    keep = keep & _at_or_above_kth(np.where(keep, sims, -np.inf), keep_top)
                 rows_idx, q_idx = np.nonzero(keep)
                 keep_sims = sims[rows_idx, q_idx]
                 mask = True
@@ -130,6 +133,12 @@ def _score_pass(vectors: DataFrame, rows: list, id_cols: list[str], vector_col:
     return vectors.select(*id_cols, *extra, vector_col).mapInArrow(score, out_schema)
 
 
+def _at_or_above_kth(sims: np.ndarray, k: int) -> np.ndarray:
+    """Mask of entries at or above the k-th largest value of their column."""
+    kth = np.partition(sims, sims.shape[0] - k, axis=0)[sims.shape[0] - k]
+    return sims >= kth[None, :]
+
+
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     mapping = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
                T.DoubleType: pa.float64(), T.BooleanType: pa.bool_()}
@@ -142,7 +151,8 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 def score_against_queries(vectors: DataFrame, queries: DataFrame, id_cols: list[str],
                           vector_col: str = "embedding", threshold: float | None = None,
                           keep_all: bool = False, exclude_self: str | None = None,
-                          cell_col: str | None = None, probes: DataFrame | None = None) -> DataFrame:
+                          cell_col: str | None = None, probes: DataFrame | None = None,
+                          keep_top: int | None = None) -> DataFrame:
     """Rows (query_id, *id_cols, similarity) for every vector and query.
 
     ``queries`` has ``query_id`` and ``embedding``.  With ``keep_all`` every
@@ -151,6 +161,12 @@ def score_against_queries(vectors: DataFrame, queries: DataFrame, id_cols: list[
     id column that must differ from the query id (nearest-neighbour search of
     a table against itself).  With ``cell_col`` and ``probes`` (query_id,
     cell), a vector is scored only against the queries that probe its cell.
+
+    With ``keep_top`` (for callers that rank by similarity first and keep at
+    most that many rows per query), each batch of vectors emits, per query,
+    only the rows at or above its ``keep_top``-th best similarity in the
+    batch.  Ties at that value are all kept, so any later tie-break still sees
+    every candidate, and far fewer rows leave the Python worker.
     """
     qv = queries.select(F.col("query_id").cast("bigint").alias("query_id"),
                         F.col("embedding").alias("embedding"))
@@ -175,7 +191,7 @@ def score_against_queries(vectors: DataFrame, queries: DataFrame, id_cols: list[
             for r in probes.where(F.col("query_id").isin(list(wanted))).collect():
                 probe_map.setdefault(int(r["query_id"]), []).append(int(r["cell"]))
         parts.append(_score_pass(vectors, rows, id_cols, vector_col, threshold, keep_all,
-                                 exclude_self, cell_col, probe_map))
+                                 exclude_self, cell_col, probe_map, keep_top))
     out = parts[0]
     for extra in parts[1:]:
         out = out.unionByName(extra)

@@ -70,7 +70,7 @@ def semantic_hits(chunks: DataFrame, documents: DataFrame, qvecs: DataFrame, lim
     """
     live = chunks.join(documents.select("document_id"), "document_id", "left_semi")
     scored = score_against_queries(live, qvecs, ["embedding_id", "document_id", "chunk_index"],
-                                   threshold=threshold)
+                                   threshold=threshold, keep_top=limit)
     ranked = top_k(scored, limit, [F.col("similarity").desc(), F.col("document_id"),
                                    F.col("chunk_index"), F.col("embedding_id")])
     return ranked.withColumnRenamed("similarity", "similarity_score")
@@ -192,7 +192,8 @@ def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataF
     live = (indexed_chunks.where(F.col("cell").isin(cells))
             .join(documents.select("document_id"), "document_id", "left_semi"))
     scored = score_against_queries(live, qvecs, ["embedding_id", "document_id", "chunk_index"],
-                                   threshold=similarity_threshold, cell_col="cell", probes=probes)
+                                   threshold=similarity_threshold, cell_col="cell", probes=probes,
+                                   keep_top=limit)
     hits = top_k(scored, limit, [F.col("similarity").desc(), F.col("document_id"),
                                  F.col("chunk_index"), F.col("embedding_id")])
     n_queries = queries.count()
@@ -212,7 +213,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = 10, id_col: str = "vec_id",
     """
     q = vectors.select(F.col(id_col).cast("bigint").alias("query_id"), "embedding")
     scored = score_against_queries(vectors.select(id_col, "embedding"), q, [id_col],
-                                   exclude_self=id_col)
+                                   exclude_self=id_col, keep_top=k)
     ranked = top_k(scored, k, [F.col("similarity").desc(), F.col(id_col)], rank_col="neighbour_rank")
     out = ranked.select(F.col("query_id").alias(id_col), "neighbour_rank",
                         F.col(id_col).alias("neighbour_id"), "similarity")

@@ -38,7 +38,7 @@ def semantic_search_feed(raw: DataFrame, queries: DataFrame, encoder: Encoder |
         "embedding", embed_column(encoder, F.col("chunk_text")))
     qv = search.query_vectors(queries, encoder)
     scored = score_against_queries(chunks, qv, ["doc_id", "chunk_index", "chunk_type"],
-                                   threshold=threshold)
+                                   threshold=threshold, keep_top=limit)
     ranked = search.top_k(scored, limit, [F.col("similarity").desc(), F.col("doc_id"),
                                           F.col("chunk_index")])
     return ranked.select("query_id", "rank", "doc_id", "chunk_index", "chunk_type",

@@ -120,3 +120,27 @@ def test_hybrid_rows_are_consistent(spark, sf001, chunk_score):
         assert [h.rank for h in hits] == list(range(1, len(hits) + 1)) and len(hits) <= 10
         scores = [h.combined_score for h in hits]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_per_batch_cut_keeps_ties_and_matches_uncut_ranking(spark):
+    from pyspark.sql import functions as F
+    from quarry.operators.scoring import score_against_queries
+
+    # Many vectors share a direction, so similarities tie across batches;
+    # one vector is null, one is zero and one has the wrong length.
+    rows = [(f"v{i:02d}", [1.0, float(i % 3), 0.0]) for i in range(30)]
+    rows += [("null", None), ("zero", [0.0, 0.0, 0.0]), ("short", [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vid string, embedding array<double>").repartition(3)
+    queries = spark.createDataFrame([(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0, 1.0, 0.0])],
+                                    "query_id long, embedding array<double>")
+    order = [F.col("similarity").desc(), F.col("vid")]
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        for k in (1, 2, 5, 40):
+            uncut = search.top_k(score_against_queries(vectors, queries, ["vid"], threshold=0.0), k, order)
+            cut = search.top_k(score_against_queries(vectors, queries, ["vid"], threshold=0.0,
+                                                     keep_top=k), k, order)
+            assert sorted(cut.collect()) == sorted(uncut.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
