@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from quarry.functions.stemmer import stem_series
 from quarry.functions.stopwords import ENGLISH_STOP_WORDS
 from quarry.functions.text import tokens
+from quarry.session import cut_lineage
 
 MAX_POSITION = 16383
 MAX_POSITIONS_PER_FIELD = 255
@@ -87,13 +88,15 @@ def lexicon_of(tokens_df: DataFrame) -> DataFrame:
 def postings_from_tokens(tokens_df: DataFrame) -> DataFrame:
     """Postings (lexeme, document_id, field, positions, field_offset) of tokenised documents.
 
-    Distinct tokens are stemmed once into a lexicon, which joins the token
-    rows map-side when its checked size allows; the token rows then stay
-    partitioned by document_id (as ``tokenize_fields`` leaves them), so
+    Distinct tokens are stemmed once into a lexicon, which is written to the
+    shared checkpoint folder: its size is then known without tokenising the
+    corpus again, and the join below reads it instead of recomputing it.  It
+    joins the token rows map-side when that size allows; the token rows then
+    stay partitioned by document_id (as ``tokenize_fields`` leaves them), so
     grouping by (document_id, field, lexeme) and the per-document offset
     windows need no further shuffle.
     """
-    lexicon = lexicon_of(tokens_df)
+    lexicon = cut_lineage(lexicon_of(tokens_df))
     n_tokens = lexicon.count()
     if n_tokens <= MAX_BROADCAST_LEXICON:
         lexicon = F.broadcast(lexicon)
@@ -168,15 +171,15 @@ def query_terms(analyzed: DataFrame) -> DataFrame:
             .select("query_id", "n_terms", F.posexplode("lexemes").alias("term", "lexeme")))
 
 
+# Up to this many (query, lexeme) rows the query terms are broadcast to the
+# postings scan; a larger batch meets the postings in a shuffle join.
 MAX_BROADCAST_TERMS = 200_000
 
 
 def _hits_per_document(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per (query_id, document_id) with all its posting rows for the query's lexemes."""
     n_terms = terms.count()
-    if n_terms > MAX_BROADCAST_TERMS:
-        raise ValueError(f"query batch has {n_terms} lexemes; split it into smaller batches")
-    joined = postings.join(F.broadcast(terms), "lexeme")
+    joined = postings.join(F.broadcast(terms) if n_terms <= MAX_BROADCAST_TERMS else terms, "lexeme")
     return (joined.groupBy("query_id", "document_id")
             .agg(F.first("n_terms").alias("n_terms"),
                  F.collect_list(F.struct("field", "term", "positions", "field_offset")).alias("hits")))

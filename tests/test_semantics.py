@@ -236,6 +236,22 @@ def test_cover_density_equals_brute_force(spark):
             assert math.isclose(got[(qid, f"d{i}")], _brute_force_rank(hits, len(ts)), rel_tol=1e-12)
 
 
+def test_fulltext_shuffle_joins_equal_broadcast_joins(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"d{i}", t, a, "") for i, (_, t, a, _) in enumerate(FULLTEXT_CASES)],
+                                 "document_id string, title string, abstract string, full_text string")
+    queries = spark.createDataFrame([(i, q) for i, (q, _, _, _) in enumerate(FULLTEXT_CASES)],
+                                    "query_id bigint, query_text string")
+
+    def scores():
+        postings = textindex.build_text_index(docs)
+        return sorted(textindex.fulltext_scores(postings, textindex.analyze_queries(queries)).collect())
+
+    broadcast = scores()
+    monkeypatch.setattr(textindex, "MAX_BROADCAST_TERMS", 0)
+    monkeypatch.setattr(textindex, "MAX_BROADCAST_LEXICON", 0)
+    assert scores() == broadcast and broadcast
+
+
 @pytest.mark.parametrize("mode,expected", [
     ("last", [("C", 0.60), ("B", 0.59), ("A", 0.28)]),
     ("best", [("A", 0.63), ("C", 0.60), ("B", 0.59)]),
