@@ -174,19 +174,18 @@ def hybrid_search(chunks: DataFrame, postings: DataFrame, documents: DataFrame,
     return attach_documents(bounded_hits(ranked, n_queries, limit), documents).select(*HYBRID_COLUMNS)
 
 
-def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
-               queries: DataFrame, encoder: Encoder | None = None, n_probe: int = 8,
-               limit: int = DEFAULT_LIMIT, similarity_threshold: float = DEFAULT_THRESHOLD,
-               qvecs: DataFrame | None = None) -> DataFrame:
-    """Semantic search that scores only chunks in the ``n_probe`` cells nearest each query.
+def ann_hits(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
+             qvecs: DataFrame, n_probe: int = 8, limit: int = DEFAULT_LIMIT,
+             similarity_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Top ``limit`` hits per query among chunks in its ``n_probe`` nearest cells.
 
+    Columns: query_id, rank, embedding_id, document_id, chunk_index, similarity.
     ``indexed_chunks`` is the cell-partitioned chunk table (with ``cell``);
     the filter on the probed cells prunes its partitions at the scan.  Rows
     returned are exact; only chunks in unprobed cells can be missed.
     """
     from quarry.operators.vector_index import probe_cells
 
-    qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
     probes = probe_cells(qvecs, centroids, n_probe)
     cells = sorted({r["cell"] for r in probes.select("cell").distinct().collect()})
     live = (indexed_chunks.where(F.col("cell").isin(cells))
@@ -194,8 +193,17 @@ def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataF
     scored = score_against_queries(live, qvecs, ["embedding_id", "document_id", "chunk_index"],
                                    threshold=similarity_threshold, cell_col="cell", probes=probes,
                                    keep_top=limit)
-    hits = top_k(scored, limit, [F.col("similarity").desc(), F.col("document_id"),
+    return top_k(scored, limit, [F.col("similarity").desc(), F.col("document_id"),
                                  F.col("chunk_index"), F.col("embedding_id")])
+
+
+def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
+               queries: DataFrame, encoder: Encoder | None = None, n_probe: int = 8,
+               limit: int = DEFAULT_LIMIT, similarity_threshold: float = DEFAULT_THRESHOLD,
+               qvecs: DataFrame | None = None) -> DataFrame:
+    """Semantic search that scores only chunks in the ``n_probe`` cells nearest each query."""
+    qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
+    hits = ann_hits(indexed_chunks, centroids, documents, qvecs, n_probe, limit, similarity_threshold)
     n_queries = queries.count()
     texts = indexed_chunks.select("embedding_id", "chunk_text")
     out = (bounded_hits(bounded_hits(hits, n_queries, limit).join(texts, "embedding_id"), n_queries, limit)
@@ -204,6 +212,56 @@ def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataF
                       F.col("similarity").alias("similarity_score"))
 
 
+ANN_RECALL_COLUMNS = ("n_probe", "n_queries", "mean_recall", "min_recall", "full_recall_queries",
+                      "mean_scored_share")
+
+
+def ann_recall(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
+               queries: DataFrame, probe_counts: tuple[int, ...] = (1, 2, 4, 8, 16),
+               encoder: Encoder | None = None, limit: int = DEFAULT_LIMIT,
+               similarity_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """How well the cell index finds the exact top hits, one row per probe count.
+
+    For every query with at least one exact hit, recall is the share of its
+    exact top ``limit`` chunks that the probed search also returns.  Per probe
+    count the report gives the number of such queries, their mean and lowest
+    recall, how many were found whole, and the mean share of indexed vectors
+    that lie in the probed cells (the work a search does relative to a full
+    scan).  Both sides are bounded by ``limit`` rows per query, so the
+    comparison joins are small; the vectors are only scanned.
+    """
+    from quarry.operators.vector_index import probe_cells
+
+    qvecs = query_vectors(queries, encoder)
+    exact = semantic_hits(indexed_chunks.drop("cell"), documents, qvecs, limit, similarity_threshold)
+    exact_ids = exact.select("query_id", "embedding_id")
+    n_exact = exact_ids.groupBy("query_id").agg(F.count(F.lit(1)).alias("_exact"))
+    cell_sizes = indexed_chunks.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
+    n_indexed = indexed_chunks.agg(F.count(F.lit(1))).scalar()
+    per_probe = []
+    for p in sorted(set(probe_counts)):
+        found = (ann_hits(indexed_chunks, centroids, documents, qvecs, p, limit, similarity_threshold)
+                 .select("query_id", "embedding_id")
+                 .join(exact_ids, ["query_id", "embedding_id"])
+                 .groupBy("query_id").agg(F.count(F.lit(1)).alias("_found")))
+        scanned = (probe_cells(qvecs, centroids, p).join(cell_sizes, "cell", "left")
+                   .groupBy("query_id").agg(F.sum(F.coalesce("_size", F.lit(0))).alias("_scanned")))
+        per_probe.append(n_exact.join(found, "query_id", "left").join(scanned, "query_id", "left")
+                         .select(F.lit(p).alias("n_probe"), "query_id",
+                                 (F.coalesce("_found", F.lit(0)) / F.col("_exact")).alias("_recall"),
+                                 F.coalesce("_scanned", F.lit(0)).alias("_scanned")))
+    rows = per_probe[0]
+    for extra in per_probe[1:]:
+        rows = rows.unionByName(extra)
+    return rows.groupBy("n_probe").agg(
+        F.count(F.lit(1)).alias("n_queries"),
+        F.avg("_recall").alias("mean_recall"),
+        F.min("_recall").alias("min_recall"),
+        F.count(F.when(F.col("_recall") >= 1.0, True)).alias("full_recall_queries"),
+        F.avg(F.col("_scanned") / n_indexed).alias("mean_scored_share"),
+    ).select(*ANN_RECALL_COLUMNS)
+
+
 def nearest_neighbours(vectors: DataFrame, k: int = 10, id_col: str = "vec_id",
                        label_col: str | None = "label") -> DataFrame:
     """For every vector, its k most similar other vectors (ties by the other id).

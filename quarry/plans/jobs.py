@@ -285,6 +285,13 @@ def ann_search(spark, folder, n_probe: int = 8):
     return search.ann_search(indexed, cents, docs, _t(spark, folder, "probe_queries"), n_probe=n_probe)
 
 
+def ann_recall(spark, folder):
+    """Recall@10 of the cell index against exact search of the probe queries, per probe count."""
+    indexed, cents = _index(spark, folder)
+    return search.ann_recall(indexed, cents, _t(spark, folder, "stored_documents"),
+                             _t(spark, folder, "probe_queries"))
+
+
 def refresh_vector_index(spark, folder):
     """Index the store, load the feed, then place the load's new chunks in the existing cells."""
     import numpy as np

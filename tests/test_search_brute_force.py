@@ -1,5 +1,6 @@
 """Searches agree with straightforward NumPy / pandas computations over the same tables."""
 
+import math
 import os
 
 import numpy as np
@@ -144,3 +145,37 @@ def test_per_batch_cut_keeps_ties_and_matches_uncut_ranking(spark):
             assert sorted(cut.collect()) == sorted(uncut.collect())
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def test_ann_recall_equals_brute_force(spark, sf001):
+    chunks = spark.read.parquet(os.path.join(sf001, "stored_chunks.parquet"))
+    docs = spark.read.parquet(os.path.join(sf001, "stored_documents.parquet"))
+    queries = spark.read.parquet(os.path.join(sf001, "probe_queries.parquet"))
+    cells, cents = vector_index.build_vector_index(chunks, n_cells=16)
+    indexed = chunks.join(cells, "embedding_id")
+    got = {r.n_probe: r for r in search.ann_recall(indexed, cents, docs, queries, (4, 16)).collect()}
+
+    cell_of = {r.embedding_id: r.cell for r in cells.collect()}
+    c = np.array([r.centroid for r in cents.orderBy("cell").collect()], dtype=np.float64)
+    sizes = np.bincount(np.array(list(cell_of.values())), minlength=len(c))
+    exact = _brute_semantic(sf001)
+    wider = _brute_semantic(sf001, limit=10 ** 6)
+    wider = wider[wider.embedding_id.isin(set(cell_of))]
+    qtext = dict(zip(_pd(sf001, "probe_queries").query_id, _pd(sf001, "probe_queries").query_text))
+    encode = hashing_encoder().factory()
+    for p in (4, 16):
+        recalls, shares = [], []
+        for qid, ex in exact.groupby("query_id"):
+            q = encode([qtext[qid]]).astype(np.float64)[0]
+            probed = set(np.argsort(-(c @ q), kind="stable")[:p].tolist())
+            mine = wider[(wider.query_id == qid) & wider.embedding_id.map(lambda e: cell_of[e] in probed)]
+            top = set(mine.embedding_id.iloc[:10])
+            recalls.append(len(top & set(ex.embedding_id)) / len(ex))
+            shares.append(sizes[list(probed)].sum() / len(cell_of))
+        row = got[p]
+        assert row.n_queries == len(recalls)
+        assert math.isclose(row.mean_recall, float(np.mean(recalls)), rel_tol=1e-12)
+        assert math.isclose(row.min_recall, min(recalls), rel_tol=1e-12)
+        assert row.full_recall_queries == sum(r == 1.0 for r in recalls)
+        assert math.isclose(row.mean_scored_share, float(np.mean(shares)), rel_tol=1e-12)
+    assert got[16].mean_recall == 1.0 and got[16].mean_scored_share == 1.0
