@@ -29,6 +29,20 @@ def documents_by_keyword(documents: DataFrame, word: str = "carbon") -> DataFram
             .where(F.col("n_matching") > 0))
 
 
+# Reference SQL of the keyword lookup for the word "carbon" (DuckDB dialect):
+# a keyword matches when, lower-cased, it holds the word between white space
+# or text ends, which also covers keywords that equal it after stripping.
+DOCUMENTS_BY_KEYWORD_SQL = r"""
+SELECT document_id, n_matching FROM (
+  SELECT document_id,
+         CAST(len(list_filter(coalesce(keywords, []), lambda k: regexp_matches(lower(k),
+           '(^|[\x09-\x0D\x1C-\x20\x85\p{Z}])carbon([\x09-\x0D\x1C-\x20\x85\p{Z}]|$)')))
+           AS INTEGER) AS n_matching
+  FROM stored_documents)
+WHERE n_matching > 0
+"""
+
+
 def chunks_by_type(chunks: DataFrame, types: tuple[str, ...] = ("title", "abstract")) -> DataFrame:
     return (chunks.where(F.col("chunk_type").isin(*types))
             .select("embedding_id", "document_id", "chunk_type", "chunk_index"))

@@ -262,6 +262,27 @@ def ann_recall(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataF
     ).select(*ANN_RECALL_COLUMNS)
 
 
+# Reference SQL of the ten nearest other vectors of every shared vector
+# (DuckDB dialect, tables as views by name).
+NEAREST_NEIGHBOURS_SQL = """
+WITH v AS (
+  SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+), pairs AS (
+  SELECT a.vec_id, b.vec_id AS neighbour_id,
+         list_dot_product(a.e, b.e) / sqrt(list_dot_product(a.e, a.e) * list_dot_product(b.e, b.e))
+           AS similarity,
+         a.label = b.label AS same_label
+  FROM v a JOIN v b ON a.vec_id <> b.vec_id AND len(a.e) = len(b.e)
+  WHERE list_dot_product(a.e, a.e) > 0 AND list_dot_product(b.e, b.e) > 0
+)
+SELECT vec_id, neighbour_rank, neighbour_id, similarity, same_label FROM (
+  SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY similarity DESC, neighbour_id)
+    AS neighbour_rank
+  FROM pairs)
+WHERE neighbour_rank <= 10
+"""
+
+
 def nearest_neighbours(vectors: DataFrame, k: int = 10, id_col: str = "vec_id",
                        label_col: str | None = "label") -> DataFrame:
     """For every vector, its k most similar other vectors (ties by the other id).

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.operators import bibliography, cleaning, lookups, maintenance, reports, search_log
+from quarry.operators import bibliography, cleaning, lookups, maintenance, reports, search, search_log
 from quarry.plans import jobs
 from quarry.sources import corpus
 from tests.compare import duck, rows_of, same_rows
@@ -20,6 +20,7 @@ CASES = [
     (jobs.top_search_queries, search_log.TOP_SEARCH_QUERIES_SQL),
     (jobs.search_latency_quantiles, search_log.SEARCH_LATENCY_QUANTILES_SQL),
     (jobs.validate_search_log, search_log.VALIDATE_SEARCH_LOG_SQL),
+    (jobs.documents_by_keyword, lookups.DOCUMENTS_BY_KEYWORD_SQL),
     (jobs.chunks_by_type, lookups.CHUNKS_BY_TYPE_SQL),
     (jobs.documents_by_year_range, lookups.DOCUMENTS_BY_YEAR_RANGE_SQL),
     (jobs.documents_by_subject_code, lookups.DOCUMENTS_BY_SUBJECT_CODE_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (jobs.remove_orphan_chunks, maintenance.REMOVE_ORPHAN_CHUNKS_SQL),
     (jobs.check_embedding_vectors, maintenance.CHECK_EMBEDDING_VECTORS_SQL),
     (jobs.documents_without_chunks, maintenance.DOCUMENTS_WITHOUT_CHUNKS_SQL),
+    (jobs.knn_shared_embeddings, search.NEAREST_NEIGHBOURS_SQL),
 ]
 
 
@@ -43,3 +45,14 @@ def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
     ok, detail = same_rows(rows_of(job(spark, folder)), duck(folder, sql))
     assert ok, detail
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keyword_lookup_matches_reference_sql_for_a_present_word(spark, data_root, scale):
+    import os
+    folder = os.path.join(data_root, scale)
+    docs = spark.read.parquet(os.path.join(folder, "stored_documents.parquet"))
+    got = rows_of(lookups.documents_by_keyword(docs, "the"))
+    assert got
+    ok, detail = same_rows(got, duck(folder, lookups.DOCUMENTS_BY_KEYWORD_SQL.replace("carbon", "the")))
+    assert ok, detail
