@@ -503,3 +503,15 @@ def stream_ingest_articles(spark, folder):
     q.processAllAvailable()
     q.stop()
     return current_documents(spark, out).select(*loading_columns())
+
+
+def load_history(spark, folder):
+    """Stream the article feed into versioned store folders, then audit each committed version."""
+    from quarry.streaming.ingest_stream import load_history as history, start_stream_ingest
+
+    chunks, docs = _store(spark, folder)
+    out = new_work_dir(spark, "stream-ingest")
+    q = start_stream_ingest(spark, corpus.table_path(folder, "articles"), docs, chunks, out)
+    q.processAllAvailable()
+    q.stop()
+    return history(spark, out, docs, chunks)

@@ -15,6 +15,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.encoders import Encoder
@@ -72,3 +73,53 @@ def current_documents(spark: SparkSession, store_dir: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed store version under {store_dir}")
     return spark.read.parquet(os.path.join(versions[-1][1], "documents"))
+
+
+HISTORY_COLUMNS = ("batch_id", "total_records", "successful", "failed", "stored_documents",
+                   "stored_chunks", "documents_added", "documents_updated", "documents_removed",
+                   "chunks_added", "chunks_removed")
+
+
+def _count(df: DataFrame):
+    return df.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+
+
+def load_history(spark: SparkSession, store_dir: str, base_documents: DataFrame,
+                 base_chunks: DataFrame) -> DataFrame:
+    """One row per committed store version: its load summary and what it changed.
+
+    Each version is compared with the one before it (the first with the base
+    store the stream started from): documents added or removed by doc_id,
+    documents updated (present in both with a new ``updated_at``), and chunks
+    added or removed by embedding_id.  Every count is an anti- or inner join
+    of whole tables run by Spark; only the list of version folders is read on
+    the driver.
+    """
+    versions = committed_versions(spark, store_dir)
+    if not versions:
+        schema = ", ".join(f"{c} bigint" for c in HISTORY_COLUMNS)
+        return spark.createDataFrame([], schema)
+    rows = []
+    prev_docs = base_documents.select("doc_id", "updated_at")
+    prev_chunks = base_chunks.select("embedding_id")
+    for batch_id, folder in versions:
+        docs = spark.read.parquet(os.path.join(folder, "documents")).select("doc_id", "updated_at")
+        chunks = spark.read.parquet(os.path.join(folder, "chunks")).select("embedding_id")
+        summary = spark.read.parquet(os.path.join(folder, "summary"))
+        updated = (docs.alias("n").join(prev_docs.alias("o"), "doc_id")
+                   .where(~F.col("n.updated_at").eqNullSafe(F.col("o.updated_at"))))
+        rows.append(summary.select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            "total_records", "successful", "failed",
+            _count(docs).alias("stored_documents"),
+            _count(chunks).alias("stored_chunks"),
+            _count(docs.join(prev_docs, "doc_id", "left_anti")).alias("documents_added"),
+            _count(updated).alias("documents_updated"),
+            _count(prev_docs.join(docs, "doc_id", "left_anti")).alias("documents_removed"),
+            _count(chunks.join(prev_chunks, "embedding_id", "left_anti")).alias("chunks_added"),
+            _count(prev_chunks.join(chunks, "embedding_id", "left_anti")).alias("chunks_removed")))
+        prev_docs, prev_chunks = docs, chunks
+    out = rows[0]
+    for extra in rows[1:]:
+        out = out.unionByName(extra)
+    return out.select(*HISTORY_COLUMNS)

@@ -158,3 +158,40 @@ def test_stream_counts_survive_restart(spark, log_folder):
                       .select("window_start", "search_type", F.col("n_searches").cast("bigint"),
                               F.col("n_zero_results").cast("bigint")).collect())
     assert got == expected
+
+
+def test_load_history_counts_each_version_change(spark):
+    from quarry.streaming.ingest_stream import committed_versions, load_history, start_stream_ingest
+
+    def rec(seq, doi, title):
+        return dict(ingest_seq=seq, title=title,
+                    coredata={"doi": doi, "pii": None, "pmid": None, "prism:publicationDate": {"year": None}})
+
+    feed = tempfile.mkdtemp(prefix="quarry-feed-")
+    batches = [
+        [rec(2, "10.1/b", "First of b"), rec(3, "10.1/a", "New a")],
+        # An older record of b arrives after the newer one and must not replace it.
+        [rec(4, "10.1/c", "First of c"), rec(1, "10.1/b", "Old b")],
+        [rec(6, "10.1/c", "Second of c")],
+    ]
+    for i, rows in enumerate(batches):
+        _raw(spark, rows).coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+    docs, chunks = _stored(spark)
+    store = tempfile.mkdtemp(prefix="quarry-store-")
+    q = start_stream_ingest(spark, os.path.join(feed, "part*"), docs, chunks, store, max_files_per_trigger=1)
+    q.processAllAvailable()
+    q.stop()
+
+    got = {r.batch_id: r for r in load_history(spark, store, docs, chunks).collect()}
+    assert sorted(got) == [0, 1, 2]
+    assert [(got[b].documents_added, got[b].documents_updated, got[b].documents_removed) for b in (0, 1, 2)] \
+        == [(1, 1, 0), (1, 0, 0), (0, 1, 0)]
+    assert [got[b].stored_documents for b in (0, 1, 2)] == [2, 3, 3]
+    assert [got[b].total_records for b in (0, 1, 2)] == [2, 2, 1]
+
+    before = {r.embedding_id for r in chunks.collect()}
+    for b, folder in committed_versions(spark, store):
+        now = {r.embedding_id for r in spark.read.parquet(os.path.join(folder, "chunks")).collect()}
+        assert (got[b].chunks_added, got[b].chunks_removed, got[b].stored_chunks) \
+            == (len(now - before), len(before - now), len(now))
+        before = now
