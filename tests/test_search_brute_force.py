@@ -179,3 +179,26 @@ def test_ann_recall_equals_brute_force(spark, sf001):
         assert row.full_recall_queries == sum(r == 1.0 for r in recalls)
         assert math.isclose(row.mean_scored_share, float(np.mean(shares)), rel_tol=1e-12)
     assert got[16].mean_recall == 1.0 and got[16].mean_scored_share == 1.0
+
+
+def test_requests_with_own_limits_equal_separate_searches(spark, sf001):
+    from pyspark.sql import functions as F
+    from quarry.streaming.semantic_requests import answer_requests
+
+    chunks = spark.read.parquet(os.path.join(sf001, "stored_chunks.parquet"))
+    docs = spark.read.parquet(os.path.join(sf001, "stored_documents.parquet"))
+    queries = spark.read.parquet(os.path.join(sf001, "probe_queries.parquet"))
+    even = F.col("query_id") % 2 == 0
+    requests = queries.select(
+        F.concat(F.lit("s"), F.col("query_id").cast("string")).alias("search_id"), "query_text",
+        F.when(even, "Semantic").otherwise("semantic").alias("search_type"),
+        F.when(even, 3).otherwise(10).alias("limit_results"),
+        F.when(even, 0.5).otherwise(0.3).alias("similarity_threshold"))
+    got = {(r.search_id, r.rank): (r.document_id, round(r.similarity_score, 9))
+           for r in answer_requests(requests, chunks, docs).collect()}
+    expected = {}
+    for subset, limit, threshold in ((queries.where(even), 3, 0.5), (queries.where(~even), 10, 0.3)):
+        for r in search.semantic_search(chunks, docs, subset, limit=limit,
+                                        similarity_threshold=threshold).collect():
+            expected[(f"s{r.query_id}", r.rank)] = (r.document_id, round(r.similarity_score, 9))
+    assert got and got == expected
