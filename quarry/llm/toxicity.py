@@ -11,8 +11,9 @@ The second part estimates the loss on clean documents.  It can't be negative, so
 where it falls below zero a step is taken back up (the model has started to
 learn single documents by heart).
 
-The features are words that occur in a clearly larger share of the toxic
-documents than of the unlabelled ones.  A document's score depends on which of
+The features are words and beginnings of words (which stand for all forms of a
+word) that occur in a clearly larger share of the toxic documents than of the
+unlabelled ones.  A document's score depends on which of
 them it holds, not on its length, so a few words in a very long text count.
 """
 
@@ -34,7 +35,9 @@ MAX_FEATURES = 512
 MIN_TOXIC_DOCUMENTS = 3
 MIN_TOXIC_SHARE = 0.05  # rarer words mark single documents and their copies
 MIN_Z = 4.0
+MIN_LIFT = 10  # times as large a share of the toxic documents as of the others
 LETTERS = re.compile(r"[^\W\d_]+")
+BEGINNINGS = (4, 5, 6, 7)  # letters; written with a hyphen behind them
 
 
 @dataclass
@@ -45,7 +48,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        found = self.weights.keys() & set(LETTERS.findall((text or "").lower()))
+        words = set(LETTERS.findall((text or "").lower()))
+        found = self.weights.keys() & words
+        for n in BEGINNINGS:
+            found |= self.weights.keys() & {w[:n] + "-" for w in words if len(w) > n}
         return 1 / (1 + np.exp(-self.bias - sum(self.weights[w] for w in sorted(found))))
 
 
@@ -95,13 +101,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None =
     sample = (documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
               .select("doc_id", "toxic", F.array_distinct(F.regexp_extract_all(
                   F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("words")))
+    sample = sample.withColumn("words", F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(
+        w, *[F.when(F.length(w) > n, F.concat(F.left(w, F.lit(n)), F.lit("-"))).otherwise(w) for n in BEGINNINGS])))))
     sample = sample.withColumn("words", F.when(F.size("words") == 0, F.array(F.lit(""))).otherwise(F.col("words")))
     p, u = F.col("p") / max(1, sizes.get(1, 1)), F.col("u") / max(1, sizes.get(0, 1))
     both = (F.col("p") + F.col("u")) / max(1, sum(sizes.values()))
     z = (p - u) / F.sqrt(both * (1 - both) * (1 / sizes[1] + 1 / max(1, sizes.get(0, 1))) + 1e-12)
     counts = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
               .agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("u"))
-              .filter(F.col("p") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * sizes[1])).withColumn("z", z).filter(F.col("z") >= MIN_Z)
+              .filter(F.col("p") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * sizes[1]))
+              .withColumn("z", z).filter((F.col("z") >= MIN_Z) & (p >= MIN_LIFT * u))
               .orderBy(F.desc("z"), "word").limit(MAX_FEATURES))
     features = [r["word"] for r in counts.select("word").collect() if r["word"]]
     known = F.array(*[F.lit(f) for f in features]).cast("array<string>")
