@@ -10,7 +10,7 @@ is a hash, so all tasks name equal strings alike without a common table.
 Suffixes are sorted across the cluster only where it can matter:
 
 1. Of the suffixes that start inside a string of ``length`` bytes, the one in the
-   least 32-byte bucket stands for it, so equal strings choose alike.  Neighbouring
+   least 48-byte bucket stands for it, so equal strings choose alike.  Neighbouring
    strings mostly choose the same suffix and form one stretch.
 2. These suffixes are sorted by bucket.  A bucket with one member has no repeat.
    If all its members have equal stretches, all but the first are repeats.
@@ -40,7 +40,7 @@ from quarry.session import cut_lineage
 
 LENGTH = 100
 FIRST_BYTES = 4
-BUCKET_BYTES = 32
+BUCKET_BYTES = 48
 LOW = np.uint64(0xFFFFFFFF)
 SORTED, REFINED, REPEATED = 0, 1, 2
 MIXED = np.iinfo(np.int64).min  # stands for a stretch: "this bucket has several"
@@ -141,8 +141,9 @@ def find_stretches(length: int):
             unit, bucket, stretch, first, last = (c[order] for c in (unit, bucket, stretch, first, last))
             mixed_bucket, again = several_stretches(bucket, stretch)
             step = np.where(again, REPEATED, np.where(mixed_bucket, REFINED, SORTED))
-            # What is settled here is dealt out evenly, not by its bucket.
-            yield _batch(np.where(step == SORTED, bucket, unit * 1_000_003 + first), stretch, unit, first, last, step)
+            # What is settled here is dealt out evenly; equal stretches of mixed buckets meet to go on once.
+            deal = np.select([step == SORTED, step == REFINED], [bucket, bucket ^ (stretch << 1)], unit * 1_000_003 + first)
+            yield _batch(deal, stretch, unit, first, last, step)
             if len(marks := np.unique(bucket[mixed_bucket])):
                 zero = np.zeros(len(marks), np.int64)
                 yield _batch(marks, zero + MIXED, zero, zero, zero, zero + SORTED)
@@ -154,16 +155,24 @@ def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def settled(rows: list[np.ndarray]) -> pa.RecordBatch:
         deal, stretch, unit, first, last, step = rows
         mixed_bucket, again = several_stretches(deal, stretch)
-        step = np.where(mixed_bucket, REFINED, np.where(again, REPEATED, SORTED))
+        step = np.where(again, REPEATED, np.where(mixed_bucket, REFINED, SORTED))
         found = (step != SORTED) & (stretch != MIXED)
         return _batch(*(c[found] for c in (deal, stretch, unit, first, last, step)))
 
     held = None  # the last bucket, which may go on in the next batch
+    before = None
     for batch in batches:
         rows = [c.to_numpy() for c in batch.columns]
-        done = rows[5] != SORTED
-        yield _batch(*(c[done] for c in rows))
-        rows = [c[~done] for c in rows]
+        open_ = rows[5] == SORTED
+        done = [c[~open_] for c in rows]
+        if len(known := np.flatnonzero(done[5] == REFINED)):
+            deal, stretch = done[0][known], done[1][known]
+            again = np.r_[before == (deal[0], stretch[0]), (deal[1:] == deal[:-1]) & (stretch[1:] == stretch[:-1])]
+            before = deal[-1], stretch[-1]
+            done[5] = done[5].copy()
+            done[5][known[again]] = REPEATED
+        yield _batch(*done)
+        rows = [c[open_] for c in rows]
         if held:
             rows = [np.concatenate(c) for c in zip(held, rows)]
         if len(rows[0]):
