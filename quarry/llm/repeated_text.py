@@ -20,7 +20,7 @@ Suffixes are sorted across the cluster only where it can matter:
 Each batch sorts its own rows first and passes on one per bucket, so a string
 that fills a third of the corpus reaches the sort once per batch.
 
-Names have 64 bits, and stretches must agree on two of them.  In step 3 a string
+Names have 64 bits; equal stretches agree on a name and 48 bits of another.  In step 3 a string
 is mistaken for another with a chance of n/2**64 for n strings at such borders.
 """
 
@@ -42,6 +42,7 @@ LENGTH = 100
 FIRST_BYTES = 4
 BUCKET_BYTES = 48
 LOW = np.uint64(0xFFFFFFFF)
+STRETCH_SHIFT = 16  # 48 bits tell the stretches of one bucket apart
 SORTED, REFINED, REPEATED = 0, 1, 2
 MIXED = np.iinfo(np.int64).min  # stands for a stretch: "this bucket has several"
 MAX_BROADCAST_ROWS = 1_000_000
@@ -96,7 +97,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, kept: Powers)
     shape = ((last - first) * 1009 + (suffix - first)).astype(np.uint64)
     stretch = mixed((sums[last + length] - sums[first]) * down[first] + mixed(shape + np.uint64(1)))
     text = np.searchsorted(offsets, first, "right") - 1
-    return (text, names[suffix].view(np.int64), (stretch >> np.uint64(1)).view(np.int64),
+    return (text, names[suffix].view(np.int64), (stretch >> np.uint64(STRETCH_SHIFT)).view(np.int64),
             first - offsets[text], last - offsets[text])
 
 
@@ -115,13 +116,26 @@ def several_stretches(bucket: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarr
     return (marked | (kinds > 1))[group] if len(group) else new, ~new
 
 
-ROW = "deal bigint, stretch bigint, unit bigint, first int, last int, step tinyint"
+#: ``place`` packs the first string's start, how many strings follow it (under 256), and the step.
+ROW = "deal bigint, stretch bigint, unit bigint, place bigint"
 
 
-def _batch(*columns: np.ndarray) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int8())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                      [f.split()[0] for f in ROW.split(", ")])
+def _batch(deal, stretch, unit, first, last, step) -> pa.RecordBatch:
+    place = (first << 8 | last - first) << 2 | step
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (deal, stretch, unit, place)],
+                                      ["deal", "stretch", "unit", "place"])
+
+
+def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    deal, stretch, unit, place = (c.to_numpy() for c in batch.columns)
+    first = place >> 10
+    return [deal, stretch, unit, first, first + (place >> 2 & 255), place & 3]
+
+
+def spans_of(rows: DataFrame, step: int) -> DataFrame:
+    """``(unit, first, last)`` of the rows that are at a step."""
+    return rows.filter(F.col("place").bitwiseAND(3) == step).select(
+        "unit", F.expr("int(place >> 10)").alias("first"), F.expr("int((place >> 10) + (place >> 2 & 255))").alias("last"))
 
 
 def find_stretches(length: int):
@@ -142,7 +156,7 @@ def find_stretches(length: int):
             mixed_bucket, again = several_stretches(bucket, stretch)
             step = np.where(again, REPEATED, np.where(mixed_bucket, REFINED, SORTED))
             # What is settled here is dealt out evenly; equal stretches of mixed buckets meet to go on once.
-            deal = np.select([step == SORTED, step == REFINED], [bucket, bucket ^ (stretch << 1)], unit * 1_000_003 + first)
+            deal = np.select([step == SORTED, step == REFINED], [bucket, bucket ^ (stretch << STRETCH_SHIFT)], unit * 1_000_003 + first)
             yield _batch(deal, stretch, unit, first, last, step)
             if len(marks := np.unique(bucket[mixed_bucket])):
                 zero = np.zeros(len(marks), np.int64)
@@ -162,7 +176,7 @@ def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = None  # the last bucket, which may go on in the next batch
     before = None
     for batch in batches:
-        rows = [c.to_numpy() for c in batch.columns]
+        rows = _columns(batch)
         open_ = rows[5] == SORTED
         done = [c[~open_] for c in rows]
         if len(known := np.flatnonzero(done[5] == REFINED)):
@@ -199,7 +213,7 @@ def find_strings(length: int):
                 order = np.lexsort((place, unit, name))
                 name, unit, place = name[order].view(np.int64), unit[order], place[order]
                 again = ~by_group(name)[0]
-                yield _batch(np.where(again, unit * 1_000_003 + place, name), name, unit, place, place,
+                yield _batch(np.where(again, unit * 1_000_003 + place, name), place * 0, unit, place, place,
                              np.where(again, REPEATED, SORTED))
     return run
 
@@ -208,25 +222,42 @@ def sort_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the strings that aren't the first of their name, from a partition sorted like the buckets'."""
     last = None
     for batch in batches:
-        rows = [c.to_numpy() for c in batch.columns]
+        rows = _columns(batch)
         open_ = np.flatnonzero(rows[5] == SORTED)
         again = rows[5] != SORTED
         if len(open_):
-            name = rows[1][open_]
+            name = rows[0][open_]
             again[open_] = np.r_[last is not None and name[0] == last, name[1:] == name[:-1]]
             last = name[-1]
-        yield _batch(*(c[again] for c in rows))
+        yield _batch(*(c[again] for c in rows[:5]), np.full(again.sum(), REPEATED))
 
 
 def sorted_rows(rows: DataFrame) -> DataFrame:
-    return rows.repartition("deal").sortWithinPartitions("deal", "stretch", "unit", "first")
+    return rows.repartition("deal").sortWithinPartitions("deal", "stretch", "unit", "place")
 
 
-def beside(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Texts with their unit's spans; few spans travel to the texts, many meet them in a shuffle."""
-    few = spans.count() <= MAX_BROADCAST_ROWS
-    listed = spans.groupBy("unit").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return texts.join(F.broadcast(listed) if few else listed, "unit", "left")
+def merged(spans: DataFrame) -> DataFrame:
+    """``(unit, spans)``: each unit's ``(first, last)`` spans in order, joined where they touch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for packed in batch.column(1):
+                first, last = np.divmod(np.sort(packed.values.to_numpy()), 1 << 31)
+                reach = np.maximum.accumulate(last)
+                new = np.flatnonzero(np.r_[True, first[1:] > reach[:-1] + 1])
+                made.append([{"first": a, "last": b} for a, b in zip(
+                    first[new].tolist(), reach[np.r_[new[1:], len(first)] - 1].tolist())])
+            kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, kind)], ["unit", "spans"])
+    packed = F.col("first").cast("bigint") * (1 << 31) + F.col("last")
+    return spans.groupBy("unit").agg(F.collect_list(packed).alias("packed")).mapInArrow(
+        run, "unit bigint, spans array<struct<first:int,last:int>>")
+
+
+def beside(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Texts with their unit's merged spans; few spans travel to the texts, many meet them in a shuffle."""
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_ROWS
+    return texts.join(F.broadcast(spans) if few else spans, "unit", how)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -234,12 +265,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means a smaller unit, or an earlier start in the same one.
     """
+    if not BUCKET_BYTES < length <= BUCKET_BYTES + 255:
+        raise ValueError(f"length must be over {BUCKET_BYTES} and at most {BUCKET_BYTES + 255} bytes")
     rows = sorted_rows(texts.select("unit", "text").mapInArrow(find_stretches(length), ROW))
     settled = cut_lineage(rows.mapInArrow(sort_buckets, ROW))
-    open_ = beside(texts, settled.filter(F.col("step") == REFINED)).filter("spans is not null")
+    open_ = beside(texts, cut_lineage(merged(spans_of(settled, REFINED))), "inner")
     strings = sorted_rows(open_.select("unit", "text", "spans").mapInArrow(find_strings(length), ROW))
-    return (settled.filter(F.col("step") == REPEATED).select("unit", "first", "last")
-            .union(strings.mapInArrow(sort_strings, ROW).select("unit", "first", "last")))
+    return spans_of(settled, REPEATED).union(spans_of(strings.mapInArrow(sort_strings, ROW), REPEATED))
 
 
 def cut(text: bytes, spans: list[tuple[int, int]], length: int) -> tuple[bytes, int, int]:
@@ -274,7 +306,7 @@ def _cut_texts(documents: DataFrame, carried: list[str], length: int, kind: str)
                            if has_repeats(digests) else only_ids(rows, copies, "unit", keep=False), length)
     whole = copies.select(F.col("id").alias("unit"), F.lit(0).alias("first"),
                           F.lit((1 << 31) - 1 - length).alias("last"))
-    spans = cut_lineage(found.union(whole))
+    spans = cut_lineage(merged(found.union(whole)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,7 +325,7 @@ def _cut_texts(documents: DataFrame, carried: list[str], length: int, kind: str)
                     ["document", "n_bytes", "n_removed", "n_spans", "kept"])
 
     document = rows.schema["document"].dataType.simpleString()
-    return beside(rows, spans).select("document", "text", "spans").mapInArrow(
+    return beside(rows, spans, "left").select("document", "text", "spans").mapInArrow(
         run, f"document {document}, n_bytes bigint, n_removed bigint, n_spans bigint, kept {kind}")
 
 
