@@ -33,16 +33,17 @@ WEIGHT_UNITS = 1000
 def fair_cycle(weights: dict[str, int]) -> dict[str, list[int]]:
     """The turns of each source in a cycle of ``sum(weights)`` turns."""
     length = sum(weights.values())
-    released: dict[int, list[tuple[int, str]]] = {}
-    for name, weight in weights.items():
+    names = list(weights)
+    released: dict[int, list[tuple[int, int]]] = {}
+    for source, weight in enumerate(weights.values()):
         for i in range(weight):
-            released.setdefault(i * length // weight, []).append((-(-(i + 1) * length // weight), name))
+            released.setdefault(i * length // weight, []).append((-(-(i + 1) * length // weight), source))
     turns: dict[str, list[int]] = {name: [] for name in weights}
-    waiting: list[tuple[int, str]] = []
+    waiting: list[tuple[int, int]] = []
     for turn in range(length):
         for job in released.get(turn, []):
             heapq.heappush(waiting, job)
-        turns[heapq.heappop(waiting)[1]].append(turn)
+        turns[names[heapq.heappop(waiting)[1]]].append(turn)
     return turns
 
 
