@@ -163,12 +163,16 @@ def upsert_documents(stored: DataFrame, winners: DataFrame, ts: Column,
 
 
 def new_chunks(winners: DataFrame, documents: DataFrame) -> DataFrame:
-    """The winners' chunks under the document_id of every documents row with their key."""
+    """The winners' chunks under the document_id of every documents row with their key.
+
+    A chunk's id follows from its place and its text, so changed text gets a
+    new id and a rerun gets the same one.
+    """
     ids = documents.select("document_id", "doc_id")
     return (winners.select("doc_id", F.inline("chunks"))
             .join(ids, "doc_id")
             .select(uuid_from(F.lit("chunk"), F.col("document_id"), F.col("chunk_index").cast("string"),
-                              F.col("chunk_type")).alias("embedding_id"),
+                              F.col("chunk_type"), F.col("chunk_text")).alias("embedding_id"),
                     "document_id", "chunk_text", "chunk_index", "chunk_type",
                     "start_position", "end_position"))
 

@@ -15,6 +15,27 @@ from quarry.functions.text import WS_CLASS, normalise_search_type, strip
 from quarry.operators.search_log import dedup_searches
 
 
+def documents_by_status(documents: DataFrame, statuses: list[str]) -> DataFrame:
+    """Documents with exactly one of the statuses, with the error their load left."""
+    return documents.where(F.col("status").isin(statuses)).select(
+        "document_id", "doc_id", "status", "processing_error", "updated_at")
+
+
+def documents_by_identifier(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """One row per distinct ``identifier`` and document whose key or DOI equals it exactly.
+
+    ``matched_on`` says which: ``doc_id``, ``doi`` or ``both``.  Null and empty
+    identifiers match nothing.
+    """
+    wanted = identifiers.where("identifier != ''").select("identifier").distinct()
+    both = F.col("doc_id").eqNullSafe(F.col("doi"))
+    names = F.when(both, F.array(F.struct(F.col("doc_id").alias("identifier"), F.lit("both").alias("matched_on")))
+                   ).otherwise(F.array(F.struct(F.col("doc_id").alias("identifier"), F.lit("doc_id").alias("matched_on")),
+                                       F.struct(F.col("doi").alias("identifier"), F.lit("doi").alias("matched_on"))))
+    held = documents.select("document_id", "title", "status", F.inline(names))
+    return held.join(wanted, "identifier").select("identifier", "document_id", "matched_on", "title", "status")
+
+
 def documents_by_keyword(documents: DataFrame, word: str = "carbon") -> DataFrame:
     """(document_id, n_matching): keywords equal to the word or holding it as a whole word."""
     w = word.lower()

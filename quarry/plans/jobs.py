@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from quarry.operators import (bibliography, chunking, cleaning, embedding, loadi
                               maintenance, reports, search, search_log, textindex, vector_index)
 from quarry.operators.scoring import score_against_queries
 from quarry.plans.ingest import run_load
-from quarry.session import ensure_utc, new_work_dir
+from quarry.session import ensure_utc, new_work_dir, shared_dir
 from quarry.sources import corpus
 
 
@@ -239,11 +240,15 @@ def search_top_logged_queries(spark, folder):
     return _hybrid(spark, folder, queries=queries)
 
 
-def log_searches(spark, folder):
-    """Run the hybrid batch, write its results, and append one history row per query."""
+def log_searches(spark, folder, history_path: str | None = None):
+    """Run the hybrid batch, write its results, and append one history row per query.
+
+    Rows are added to the table at ``history_path`` (by default
+    ``search-history`` in the shared folder); this run's rows are returned.
+    """
     encoder = hashing_encoder()
     queries = _t(spark, folder, "probe_queries")
-    out = new_work_dir(spark, "search-history")
+    out, run_id = new_work_dir(spark, "search-run"), uuid.uuid4().hex
     started = time.time()
     results = _write(_hybrid(spark, folder, encoder=encoder), os.path.join(out, "results"))
     elapsed_ms = int(round((time.time() - started) * 1000))
@@ -251,7 +256,7 @@ def log_searches(spark, folder):
     counts = results.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
     history = (queries.join(counts, "query_id", "left")
                .select(loading.uuid_from(F.lit("search"), F.col("query_id").cast("string"),
-                                         ts.cast("string")).alias("search_id"),
+                                         F.lit(run_id)).alias("search_id"),
                        "query_text", F.lit("hybrid").alias("search_type"),
                        F.lit(10).cast("int").alias("limit_results"),
                        F.lit(0.3).cast("float").alias("similarity_threshold"),
@@ -259,8 +264,9 @@ def log_searches(spark, folder):
                        F.coalesce("_n", F.lit(0)).cast("int").alias("results_count"),
                        F.lit(elapsed_ms).cast("int").alias("execution_time_ms"),
                        ts.alias("created_at")))
-    history.write.mode("append").parquet(os.path.join(out, "search_history"))
-    return spark.read.parquet(os.path.join(out, "search_history"))
+    history = _write(history, os.path.join(out, "history"))
+    history.write.mode("append").parquet(history_path or os.path.join(shared_dir(spark), "search-history"))
+    return history
 
 
 def _index(spark, folder):
@@ -389,6 +395,17 @@ def corpus_stats(spark, folder):
 
 # Lookups -----------------------------------------------------------------
 
+def documents_by_status(spark, folder):
+    """Stored documents whose load failed or never finished."""
+    return lookups.documents_by_status(_t(spark, folder, "stored_documents"), ["pending", "processing", "error"])
+
+
+def documents_by_identifier(spark, folder):
+    """Stored documents that the feed names by DOI or PII."""
+    ids = _t(spark, folder, "articles").select(F.explode(F.array("coredata.doi", "coredata.pii")).alias("identifier"))
+    return lookups.documents_by_identifier(_t(spark, folder, "stored_documents"), ids)
+
+
 def documents_by_keyword(spark, folder, word: str = "carbon"):
     return lookups.documents_by_keyword(_t(spark, folder, "stored_documents"), word)
 

@@ -195,3 +195,28 @@ def test_load_history_counts_each_version_change(spark):
         assert (got[b].chunks_added, got[b].chunks_removed, got[b].stored_chunks) \
             == (len(now - before), len(before - now), len(now))
         before = now
+
+
+def test_changed_chunk_text_gets_a_new_id(spark):
+    from quarry.operators.loading import new_chunks
+
+    documents = spark.createDataFrame([("d1", "k1")], "document_id string, doc_id string")
+    kind = ("doc_id string, chunks array<struct<chunk_index:int,chunk_type:string,chunk_text:string,"
+            "start_position:int,end_position:int>>")
+    ids = [new_chunks(spark.createDataFrame([("k1", [(0, "title", text, 0, 3)])], kind), documents).first().embedding_id
+           for text in ("old", "new", "new")]
+    assert ids[0] != ids[1] == ids[2]
+
+
+def test_lookups_by_status_and_identifier(spark):
+    from quarry.operators import lookups
+
+    documents = spark.createDataFrame(
+        [("a", "10.1/x", "10.1/x", "error"), ("b", "S1", "10.1/x", "completed"), ("c", "S2", None, "Error"), ("d", "", "", None)],
+        "document_id string, doc_id string, doi string, status string").selectExpr(
+        "*", "'t' title", "'why' processing_error", "current_timestamp() updated_at")
+    assert [r.document_id for r in lookups.documents_by_status(documents, ["error"]).collect()] == ["a"]
+    names = spark.createDataFrame([("10.1/x",), ("10.1/x",), ("S2",), ("",), (None,), ("none",)], "identifier string")
+    found = lookups.documents_by_identifier(documents, names).collect()
+    assert sorted((r.identifier, r.document_id, r.matched_on) for r in found) == [
+        ("10.1/x", "a", "both"), ("10.1/x", "b", "doi"), ("S2", "c", "doc_id")]

@@ -120,27 +120,24 @@ def test_offsets_are_code_points(spark):
     assert [(p.start_position, p.end_position) for p in got] == [(0, 1000), (1000, 1100)]
 
 
-def _fold_reference(body, size, overlap):
-    """Straightforward loop over the chunking rule, for comparison."""
-    out, s, n = [], 0, len(body)
-    while s < n:
-        if n - s <= size:
-            e = n
+def assert_pieces_obey_the_rule(body, pieces, size, overlap):
+    """Each piece starts where the last one says and ends at the best place its window offers."""
+    start = 0
+    for found, end in pieces:
+        assert found == start and len(body[start:end].strip()) > 50
+        window = body[start + size - 99:start + size + 1]
+        if len(body) - start <= size:
+            assert end == len(body)
+        elif set(window) & set(".!?"):
+            assert body[end - 1] in ".!?" and not set(body[end:start + size + 1]) & set(".!?")
         else:
-            lo = max(s + size - 99, s + 1)
-            e = s + size
-            for i in range(s + size, lo - 1, -1):
-                if body[i] in ".!?":
-                    e = i + 1
-                    break
-        if len(body[s:e].strip()) > 50:
-            out.append((s, e))
-        s = max(s + size - overlap, e)
-    return out
+            assert end == start + size
+        start = max(end, start + size - overlap)
+    assert len(body[start:].strip()) <= 50
 
 
 @pytest.mark.parametrize("size,overlap", [(1000, 200), (400, 50), (150, 10), (120, 120)])
-def test_chunking_matches_loop(spark, size, overlap):
+def test_chunks_obey_the_rule(spark, size, overlap):
     import random
     rng = random.Random(size + overlap)
     words = ["alpha", "beta.", "gamma!", "delta?", "eps", "\tzeta", "é", "\U0001F600"]
@@ -149,7 +146,7 @@ def test_chunking_matches_loop(spark, size, overlap):
     got = {r.id: [(p.start_position, p.end_position) for p in r.p]
            for r in df.select("id", chunking.body_pieces("full_text", size, overlap).alias("p")).collect()}
     for i, b in enumerate(bodies):
-        assert got[i] == _fold_reference(b, size, overlap)
+        assert_pieces_obey_the_rule(b, got[i], size, overlap)
 
 
 def test_cosine_threshold_and_nulls(spark):
