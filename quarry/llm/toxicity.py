@@ -28,8 +28,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.expressions import text_or_empty
-
 MAX_FIT_DOCUMENTS = 20_000  # of each kind, chosen by a hash of doc_id
 MAX_FEATURES = 512
 MIN_TOXIC_DOCUMENTS = 3
@@ -40,6 +38,20 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6, 7)  # letters; written with a hyphen behind them
 
 
+def text_features(text: str | None) -> set[str]:
+    """The distinct words of a text in lower case, and the beginnings of longer ones."""
+    words = set(LETTERS.findall((text or "").lower()))
+    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in BEGINNINGS))
+
+
+def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            found = [sorted(text_features(t.as_py())) for t in part.column(1)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.string()))], ["toxic", "words"])
+
+
 @dataclass
 class ToxicityModel:
     """Word weights and the bias of a logistic score."""
@@ -48,10 +60,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        words = set(LETTERS.findall((text or "").lower()))
-        found = self.weights.keys() & words
-        for n in BEGINNINGS:
-            found |= self.weights.keys() & {w[:n] + "-" for w in words if len(w) > n}
+        found = self.weights.keys() & text_features(text)
         return 1 / (1 + np.exp(-self.bias - sum(self.weights[w] for w in sorted(found))))
 
 
@@ -98,12 +107,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None =
     place = F.xxhash64("doc_id")
     chosen = marks.filter("toxic = 1").orderBy(place).limit(max_documents).union(
         marks.filter("toxic = 0").orderBy(place).limit(max_documents))
-    sample = (documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "toxic", F.array_distinct(F.regexp_extract_all(
-                  F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("words")))
-    sample = sample.withColumn("words", F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(
-        w, *[F.when(F.length(w) > n, F.concat(F.left(w, F.lit(n)), F.lit("-"))).otherwise(w) for n in BEGINNINGS])))))
-    sample = sample.withColumn("words", F.when(F.size("words") == 0, F.array(F.lit(""))).otherwise(F.col("words")))
+    sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_documents of each kind
+              .select(F.col("toxic").cast("int"), "text").mapInArrow(list_features, "toxic int, words array<string>"))
     p, u = F.col("p") / max(1, sizes.get(1, 1)), F.col("u") / max(1, sizes.get(0, 1))
     both = (F.col("p") + F.col("u")) / max(1, sum(sizes.values()))
     z = (p - u) / F.sqrt(both * (1 - both) * (1 / sizes[1] + 1 / max(1, sizes.get(0, 1))) + 1e-12)
