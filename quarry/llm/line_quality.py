@@ -131,7 +131,9 @@ def clean_documents(documents: DataFrame, min_words: int = MIN_WORDS,
 
     ``n_chars``, if there is such a column, is the length of the new text.
     """
-    kept = _judged(documents, [c for c in documents.columns if c != "text"], min_words,
-                   max_repeated_percent, max_lost).filter("kept")
+    judged = _judged(documents, [c for c in documents.columns if c != "text"], min_words,
+                     max_repeated_percent, max_lost)
+    # A filter moves below a projection and repeats its work there, but stays above a generator.
+    kept = judged.select(F.inline_outer(F.array(F.struct("document", "clean_text", "kept")))).filter("kept")
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
     return kept.select(*[new[c].alias(c) if c in new else F.col("document")[c].alias(c) for c in documents.columns])
