@@ -8,8 +8,8 @@ executors only.
 ``HashingEncoder`` is a deterministic stand-in for a sentence model: it counts
 hashed words, so its similarity measures word overlap, not meaning.
 ``OnnxSentenceEncoder`` runs an exported sentence-transformer model (such as
-all-MiniLM-L6-v2) with mean pooling and L2 normalisation; it needs the model
-files on every executor.
+all-MiniLM-L6-v2) with mean pooling and L2 normalisation; the model files
+reach the executors as a broadcast.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,26 +63,26 @@ def hashing_encoder(dim: int = 384) -> Encoder:
     return Encoder(name=f"hashing-{dim}", dim=dim, factory=lambda: _hashing_batch(dim))
 
 
-def onnx_sentence_encoder(model_dir: str, name: str = "all-MiniLM-L6-v2", dim: int = 384,
+def onnx_sentence_encoder(files: Broadcast, name: str = "all-MiniLM-L6-v2", dim: int = 384,
                           max_length: int = 256, batch_size: int = 64) -> Encoder:
-    """Sentence encoder from an exported transformer (``model.onnx`` and ``tokenizer.json``).
+    """Sentence encoder from an exported transformer .
+
+    ``files`` is a broadcast dict with the bytes of ``model.onnx`` and ``tokenizer.json``.
 
     Embeddings are the attention-masked mean of the last hidden states,
     normalised to unit length, as Sentence-BERT models produce them.
     """
 
     def factory() -> BatchFn:
-        import os
-
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(os.path.join(model_dir, "tokenizer.json"))
+        tokenizer = Tokenizer.from_str(bytes(files.value["tokenizer.json"]).decode("utf-8"))
         tokenizer.enable_truncation(max_length=max_length)
         tokenizer.enable_padding()
         options = ort.SessionOptions()
         options.intra_op_num_threads = 1
-        session = ort.InferenceSession(os.path.join(model_dir, "model.onnx"), options,
+        session = ort.InferenceSession(bytes(files.value["model.onnx"]), options,
                                        providers=["CPUExecutionProvider"])
         input_names = {i.name for i in session.get_inputs()}
 

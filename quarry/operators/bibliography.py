@@ -7,10 +7,11 @@ so a prolific author's many links are pre-counted per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ascii_lower, strip
+from quarry.session import cut_lineage
 
 
 def normalise_doi(c: Column | str) -> Column:
@@ -98,6 +99,77 @@ def document_author_list(authors: DataFrame, article_authors: DataFrame, documen
                           F.size("_e").cast("int").alias("n_authors"))
 
 
+def collaboration_network(authors: DataFrame, article_authors: DataFrame,
+                          documents: DataFrame) -> DataFrame:
+    """(author_a, author_b, n_documents, first_year, last_year) per pair with a common document."""
+    links = (article_authors.select("document_id", "author_id").distinct()
+             .join(authors.select("author_id"), "author_id", "left_semi")
+             .join(documents.select("document_id", "pub_year"), "document_id"))
+    a = links.withColumnRenamed("author_id", "author_a")
+    b = links.select("document_id", F.col("author_id").alias("author_b"))
+    return (a.join(b, "document_id").where(F.col("author_a") < F.col("author_b"))
+            .groupBy("author_a", "author_b")
+            .agg(F.count(F.lit(1)).alias("n_documents"), F.min("pub_year").alias("first_year"),
+                 F.max("pub_year").alias("last_year")))
+
+
+def key_works_by_subject(citations: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
+    """(subject_area, rank, cited_doi, n_citing_documents, is_stored): each area's most cited works.
+
+    Works are known by their DOI, so those outside the store count too; a
+    document's entries for its own DOI don't.
+    """
+    citing = documents.select("document_id", normalise_doi("doi").alias("_own"), F.array_distinct(
+        F.transform("subject_areas", lambda x: strip(x))).alias("_areas"))
+    cited = (citations.select("document_id", normalise_doi("doi").alias("cited_doi"))
+             .where(F.col("cited_doi").isNotNull()).distinct())
+    counts = (cited.join(citing, "document_id").where(~F.col("cited_doi").eqNullSafe(F.col("_own")))
+              .select("cited_doi", F.explode("_areas").alias("subject_area"))
+              .where(F.col("subject_area") != "")
+              .groupBy("subject_area", "cited_doi").agg(F.count(F.lit(1)).alias("n_citing_documents")))
+    best = Window.partitionBy("subject_area").orderBy(F.col("n_citing_documents").desc(), "cited_doi")
+    top = counts.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    stored = citing.select(F.col("_own").alias("cited_doi"), F.lit(True).alias("_stored")).distinct()
+    return (top.join(stored, "cited_doi", "left")
+            .select("subject_area", "rank", "cited_doi", "n_citing_documents",
+                    F.coalesce("_stored", F.lit(False)).alias("is_stored")))
+
+
+def rank_cited_documents(citations: DataFrame, documents: DataFrame, damping: float = 0.85,
+                         tolerance: float = 1e-4) -> DataFrame:
+    """(document_id, score, n_cited_by): importance in the citation graph (PageRank).
+
+    Each pass joins the scores to the links, sums what every document
+    receives and checkpoints the result, until no score is further than
+    ``tolerance`` (relative) from its limit.  One row of totals returns per pass.
+    """
+    ids = documents.select("document_id").distinct()
+    links = (resolve_citations(citations, documents)
+             .select(F.col("citing_document_id").alias("document_id"), "cited_document_id").distinct()
+             .where(F.col("document_id") != F.col("cited_document_id"))
+             .join(ids, "document_id", "left_semi"))
+    links = cut_lineage(links)
+    cites = links.groupBy("document_id").agg(F.count(F.lit(1)).alias("n_cites"))
+    cited = links.groupBy(F.col("cited_document_id").alias("document_id")).agg(F.count(F.lit(1)).alias("n_cited_by"))
+    n = ids.count()
+    scores = cut_lineage(ids.join(cites, "document_id", "left").join(cited, "document_id", "left")
+                         .select("document_id", "n_cites", F.coalesce("n_cited_by", F.lit(0)).alias("n_cited_by"),
+                                 F.lit(1.0 / max(n, 1)).alias("score")))
+    change = 1.0 if n else 0.0
+    while change * damping / (1 - damping) > tolerance:
+        idle = scores.agg(F.coalesce(F.sum(F.when(F.col("n_cites").isNull(), F.col("score"))), F.lit(0.0))).first()[0]
+        received = (links.join(scores.select("document_id", (F.col("score") / F.col("n_cites")).alias("_share")),
+                               "document_id")
+                    .groupBy(F.col("cited_document_id").alias("document_id")).agg(F.sum("_share").alias("_received")))
+        new = F.lit((1 - damping + damping * idle) / n) + damping * F.coalesce("_received", F.lit(0.0))
+        both = cut_lineage(scores.join(received, "document_id", "left")
+                           .select("document_id", "n_cites", "n_cited_by", F.col("score").alias("_old"),
+                                   new.alias("score")))
+        change = both.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
+        scores = both.drop("_old")
+    return scores.select("document_id", "score", "n_cited_by")
+
+
 # Reference SQL of the results above (DuckDB dialect, tables as views by name).
 _DOI = (r"nullif(lower(regexp_replace({c}, '^[\x09-\x0D\x1C-\x20\x85\p{{Z}}]+|"
         r"[\x09-\x0D\x1C-\x20\x85\p{{Z}}]+$', '', 'g')), '')")
@@ -139,3 +211,26 @@ SELECT document_id, list(name ORDER BY author_order ASC NULLS LAST, author_id) A
        CAST(count(*) AS INTEGER) AS n_authors
 FROM n GROUP BY document_id
 """
+
+COLLABORATION_NETWORK_SQL = """
+WITH l AS (SELECT DISTINCT document_id, author_id FROM article_authors
+           WHERE author_id IN (SELECT author_id FROM authors))
+SELECT a.author_id AS author_a, b.author_id AS author_b, count(*) AS n_documents,
+       min(d.pub_year) AS first_year, max(d.pub_year) AS last_year
+FROM l a JOIN l b ON a.document_id = b.document_id AND a.author_id < b.author_id
+JOIN stored_documents d ON d.document_id = a.document_id
+GROUP BY a.author_id, b.author_id
+"""
+
+KEY_WORKS_BY_SUBJECT_SQL = f"""
+WITH c AS (SELECT DISTINCT document_id, {_DOI.format(c='doi')} AS cited_doi FROM citations),
+d AS (SELECT document_id, {_DOI.format(c='doi')} AS own, unnest(subject_areas) AS area FROM stored_documents),
+n AS (SELECT trim(area) AS subject_area, cited_doi, count(DISTINCT document_id) AS n_citing_documents
+      FROM c JOIN d USING (document_id)
+      WHERE cited_doi IS NOT NULL AND cited_doi IS DISTINCT FROM own AND trim(area) <> '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY subject_area
+                                   ORDER BY n_citing_documents DESC, cited_doi) AS rank FROM n)
+SELECT subject_area, rank, cited_doi, n_citing_documents,
+       EXISTS (SELECT 1 FROM stored_documents WHERE {_DOI.format(c='doi')} = cited_doi) AS is_stored
+FROM r WHERE rank <= 10
+"""

@@ -174,15 +174,37 @@ def hybrid_search(chunks: DataFrame, postings: DataFrame, documents: DataFrame,
     return attach_documents(bounded_hits(ranked, n_queries, limit), documents).select(*HYBRID_COLUMNS)
 
 
+def find_experts(chunks: DataFrame, documents: DataFrame, article_authors: DataFrame, authors: DataFrame,
+                 queries: DataFrame, encoder: Encoder | None = None, limit: int = DEFAULT_LIMIT,
+                 similarity_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each query, the authors with the highest summed scores of their relevant documents.
+
+    A document scores its best chunk's similarity and counts from the
+    threshold on.  Chunks are reduced to documents before authors are joined.
+    """
+    scored = score_against_queries(chunks, query_vectors(queries, encoder), ["document_id"],
+                                   threshold=similarity_threshold)
+    best = (scored.groupBy("query_id", "document_id").agg(F.max("similarity").alias("_score"))
+            .join(documents.select("document_id"), "document_id", "left_semi"))
+    links = article_authors.select("document_id", "author_id").distinct()
+    sums = (best.join(links, "document_id").groupBy("query_id", "author_id")
+            .agg(F.round(F.sum("_score"), 9).alias("expertise_score"), F.count(F.lit(1)).alias("n_documents"))
+            .join(authors.select("author_id", "last_name"), "author_id"))
+    return top_k(sums, limit, [F.col("expertise_score").desc(), F.col("author_id")]).select(
+        "query_id", "rank", "author_id", "last_name", "expertise_score", "n_documents")
+
+
 def ann_hits(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
              qvecs: DataFrame, n_probe: int = 8, limit: int = DEFAULT_LIMIT,
-             similarity_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+             similarity_threshold: float = DEFAULT_THRESHOLD, copies: int = 1) -> DataFrame:
     """Top ``limit`` hits per query among chunks in its ``n_probe`` nearest cells.
 
     Columns: query_id, rank, embedding_id, document_id, chunk_index, similarity.
     ``indexed_chunks`` is the cell-partitioned chunk table (with ``cell``);
     the filter on the probed cells prunes its partitions at the scan.  Rows
-    returned are exact; only chunks in unprobed cells can be missed.
+    returned are exact; only chunks in unprobed cells can be missed.  ``copies``
+    is the number of cells that each chunk lies in; a chunk found in several
+    of them counts once.
     """
     from quarry.operators.vector_index import probe_cells
 
@@ -192,7 +214,9 @@ def ann_hits(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFra
             .join(documents.select("document_id"), "document_id", "left_semi"))
     scored = score_against_queries(live, qvecs, ["embedding_id", "document_id", "chunk_index"],
                                    threshold=similarity_threshold, cell_col="cell", probes=probes,
-                                   keep_top=limit)
+                                   keep_top=limit * copies)
+    if copies > 1:
+        scored = scored.dropDuplicates(["query_id", "embedding_id"])
     return top_k(scored, limit, [F.col("similarity").desc(), F.col("document_id"),
                                  F.col("chunk_index"), F.col("embedding_id")])
 
@@ -200,13 +224,16 @@ def ann_hits(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFra
 def ann_search(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
                queries: DataFrame, encoder: Encoder | None = None, n_probe: int = 8,
                limit: int = DEFAULT_LIMIT, similarity_threshold: float = DEFAULT_THRESHOLD,
-               qvecs: DataFrame | None = None) -> DataFrame:
+               qvecs: DataFrame | None = None, copies: int = 1) -> DataFrame:
     """Semantic search that scores only chunks in the ``n_probe`` cells nearest each query."""
     qvecs = qvecs if qvecs is not None else query_vectors(queries, encoder)
-    hits = ann_hits(indexed_chunks, centroids, documents, qvecs, n_probe, limit, similarity_threshold)
+    hits = ann_hits(indexed_chunks, centroids, documents, qvecs, n_probe, limit, similarity_threshold, copies)
     n_queries = queries.count()
     texts = indexed_chunks.select("embedding_id", "chunk_text")
-    out = (bounded_hits(bounded_hits(hits, n_queries, limit).join(texts, "embedding_id"), n_queries, limit)
+    with_text = bounded_hits(hits, n_queries, limit).join(texts, "embedding_id")
+    if copies > 1:
+        with_text = with_text.dropDuplicates(["query_id", "rank"])
+    out = (bounded_hits(with_text, n_queries, limit)
            .join(documents.select("document_id"), "document_id"))
     return out.select("query_id", "rank", "document_id", "chunk_text",
                       F.col("similarity").alias("similarity_score"))
@@ -219,7 +246,8 @@ ANN_RECALL_COLUMNS = ("n_probe", "n_queries", "mean_recall", "min_recall", "full
 def ann_recall(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataFrame,
                queries: DataFrame, probe_counts: tuple[int, ...] = (1, 2, 4, 8, 16),
                encoder: Encoder | None = None, limit: int = DEFAULT_LIMIT,
-               similarity_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+               similarity_threshold: float = DEFAULT_THRESHOLD, copies: int = 1,
+               chunks: DataFrame | None = None) -> DataFrame:
     """How well the cell index finds the exact top hits, one row per probe count.
 
     For every query with at least one exact hit, recall is the share of its
@@ -228,19 +256,20 @@ def ann_recall(indexed_chunks: DataFrame, centroids: DataFrame, documents: DataF
     recall, how many were found whole, and the mean share of indexed vectors
     that lie in the probed cells (the work a search does relative to a full
     scan).  Both sides are bounded by ``limit`` rows per query, so the
-    comparison joins are small; the vectors are only scanned.
+    comparison joins are small; the vectors are only scanned.  An index with
+    ``copies`` above 1 needs ``chunks``, the table it was built from.
     """
     from quarry.operators.vector_index import probe_cells
 
     qvecs = query_vectors(queries, encoder)
-    exact = semantic_hits(indexed_chunks.drop("cell"), documents, qvecs, limit, similarity_threshold)
+    exact = semantic_hits(chunks or indexed_chunks.drop("cell"), documents, qvecs, limit, similarity_threshold)
     exact_ids = exact.select("query_id", "embedding_id")
     n_exact = exact_ids.groupBy("query_id").agg(F.count(F.lit(1)).alias("_exact"))
     cell_sizes = indexed_chunks.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
-    n_indexed = indexed_chunks.agg(F.count(F.lit(1))).scalar()
+    n_indexed = indexed_chunks.agg(F.count(F.lit(1)) / copies).scalar()
     per_probe = []
     for p in sorted(set(probe_counts)):
-        found = (ann_hits(indexed_chunks, centroids, documents, qvecs, p, limit, similarity_threshold)
+        found = (ann_hits(indexed_chunks, centroids, documents, qvecs, p, limit, similarity_threshold, copies)
                  .select("query_id", "embedding_id")
                  .join(exact_ids, ["query_id", "embedding_id"])
                  .groupBy("query_id").agg(F.count(F.lit(1)).alias("_found")))

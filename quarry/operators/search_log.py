@@ -68,6 +68,29 @@ def top_search_queries(log: DataFrame, k: int = 20) -> DataFrame:
                          (F.col("n_searches") / total).cast("double").alias("share"))
 
 
+def search_trends(log: DataFrame) -> DataFrame:
+    """(month, query_norm, n_searches, previous_searches, share) per text and UTC month.
+
+    A month's count is also carried into the next month as its previous one,
+    so texts that fall to none show once with 0 and no window is needed.
+    """
+    month = F.trunc("created_at", "month")
+    counts = (dedup_searches(log).where(F.col("created_at").isNotNull())
+              .select(month.alias("month"), normalise_query_text("query_text").alias("query_norm"))
+              .where(F.col("query_norm") != "")
+              .groupBy("month", "query_norm").agg(F.count(F.lit(1)).alias("_n")))
+    both = F.array(F.struct(F.col("month"), F.col("_n").alias("now"), F.lit(0).cast("bigint").alias("before")),
+                   F.struct(F.add_months("month", 1).alias("month"), F.lit(0).cast("bigint").alias("now"),
+                            F.col("_n").alias("before")))
+    trend = (counts.select("query_norm", F.inline(both)).groupBy("month", "query_norm")
+             .agg(F.sum("now").alias("n_searches"), F.sum("before").alias("previous_searches")))
+    totals = counts.groupBy("month").agg(F.sum("_n").alias("_total"))
+    last = totals.agg(F.max("month")).scalar()
+    return (trend.where(F.col("month") <= last).join(totals, "month", "left")
+            .select("month", "query_norm", "n_searches", "previous_searches",
+                    (F.col("n_searches") / F.col("_total")).alias("share")))
+
+
 def _latency(log: DataFrame) -> DataFrame:
     return (dedup_searches(log).where(F.col("execution_time_ms").isNotNull())
             .select(normalise_search_type("search_type").alias("search_type"), "execution_time_ms"))

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.encoders import hashing_encoder
+from quarry.functions.encoders import hashing_encoder, onnx_sentence_encoder
 from quarry.functions.text import word_count
 from quarry.operators import (bibliography, chunking, cleaning, embedding, loading, lookups,
                               maintenance, reports, search, search_log, textindex, vector_index)
@@ -180,6 +180,27 @@ def embed_queries(spark, folder):
     return embedding.embed_queries(_t(spark, folder, "probe_queries"))
 
 
+def _sentence_encoder(spark, folder):
+    """The stored sentence encoder; its two files are one model, whatever the corpus holds."""
+    files = {r.file_name: r.content for r in _t(spark, folder, "encoder_files").collect()}
+    return onnx_sentence_encoder(spark.sparkContext.broadcast(files))
+
+
+def embed_chunks_model(spark, folder):
+    return embedding.embed_chunks(_t(spark, folder, "stored_chunks"), _sentence_encoder(spark, folder))
+
+
+def embed_queries_model(spark, folder):
+    return embedding.embed_queries(_t(spark, folder, "probe_queries"), _sentence_encoder(spark, folder))
+
+
+def repair_embeddings(spark, folder):
+    """Write the chunk table with its unusable vectors embedded anew."""
+    repaired = embedding.repair_embeddings(_t(spark, folder, "stored_chunks"))
+    return _write(repaired, os.path.join(new_work_dir(spark, "repair"), "chunks")).select(
+        "embedding_id", "document_id", "chunk_index", "embedding", "embedding_model", "repaired")
+
+
 def cosine_scores(spark, folder):
     qv = search.query_vectors(_t(spark, folder, "probe_queries"), hashing_encoder())
     chunks = _t(spark, folder, "stored_chunks")
@@ -202,6 +223,12 @@ def semantic_search(spark, folder):
     return search.semantic_search(chunks, docs, _t(spark, folder, "probe_queries"))
 
 
+def find_experts(spark, folder):
+    chunks, docs = _store(spark, folder)
+    return search.find_experts(chunks, docs, _t(spark, folder, "article_authors"), _t(spark, folder, "authors"),
+                               _t(spark, folder, "probe_queries"))
+
+
 def fulltext_search(spark, folder):
     docs = _t(spark, folder, "stored_documents")
     return search.fulltext_search(textindex.build_text_index(docs), docs, _t(spark, folder, "probe_queries"))
@@ -269,9 +296,13 @@ def log_searches(spark, folder, history_path: str | None = None):
     return history
 
 
-def _index(spark, folder):
+# Cells that each vector lies in when the index serves searches.
+SEARCH_COPIES = 4
+
+
+def _index(spark, folder, copies: int = 1):
     chunks = _t(spark, folder, "stored_chunks")
-    cells, cents = vector_index.build_vector_index(chunks)
+    cells, cents = vector_index.build_vector_index(chunks, copies=copies)
     out = new_work_dir(spark, "vector-index")
     indexed = chunks.join(cells, "embedding_id")
     indexed.write.partitionBy("cell").parquet(os.path.join(out, "chunks"))
@@ -286,16 +317,18 @@ def build_vector_index(spark, folder):
 
 
 def ann_search(spark, folder, n_probe: int = 8):
-    indexed, cents = _index(spark, folder)
+    indexed, cents = _index(spark, folder, SEARCH_COPIES)
     docs = _t(spark, folder, "stored_documents")
-    return search.ann_search(indexed, cents, docs, _t(spark, folder, "probe_queries"), n_probe=n_probe)
+    return search.ann_search(indexed, cents, docs, _t(spark, folder, "probe_queries"), n_probe=n_probe,
+                             copies=SEARCH_COPIES)
 
 
 def ann_recall(spark, folder):
     """Recall@10 of the cell index against exact search of the probe queries, per probe count."""
-    indexed, cents = _index(spark, folder)
+    indexed, cents = _index(spark, folder, SEARCH_COPIES)
     return search.ann_recall(indexed, cents, _t(spark, folder, "stored_documents"),
-                             _t(spark, folder, "probe_queries"))
+                             _t(spark, folder, "probe_queries"), copies=SEARCH_COPIES,
+                             chunks=_t(spark, folder, "stored_chunks"))
 
 
 def refresh_vector_index(spark, folder):
@@ -452,6 +485,10 @@ def top_search_queries(spark, folder):
     return search_log.top_search_queries(_t(spark, folder, "search_log"))
 
 
+def search_trends(spark, folder):
+    return search_log.search_trends(_t(spark, folder, "search_log"))
+
+
 def search_latency_quantiles(spark, folder):
     return search_log.search_latency_quantiles(_t(spark, folder, "search_log"))
 
@@ -474,6 +511,19 @@ def citation_counts(spark, folder):
     return bibliography.citation_counts(_t(spark, folder, "citations"), _t(spark, folder, "stored_documents"))
 
 
+def key_works_by_subject(spark, folder):
+    return bibliography.key_works_by_subject(_t(spark, folder, "citations"), _t(spark, folder, "stored_documents"))
+
+
+def rank_cited_documents(spark, folder):
+    return bibliography.rank_cited_documents(_t(spark, folder, "citations"), _t(spark, folder, "stored_documents"))
+
+
+def collaboration_network(spark, folder):
+    return bibliography.collaboration_network(_t(spark, folder, "authors"), _t(spark, folder, "article_authors"),
+                                              _t(spark, folder, "stored_documents"))
+
+
 def author_documents(spark, folder):
     return bibliography.author_documents(_t(spark, folder, "authors"), _t(spark, folder, "article_authors"),
                                          _t(spark, folder, "stored_documents"))

@@ -30,6 +30,8 @@ CASES = [
     (jobs.resolve_citations, bibliography.RESOLVE_CITATIONS_SQL),
     (jobs.citation_counts, bibliography.CITATION_COUNTS_SQL),
     (jobs.author_documents, bibliography.AUTHOR_DOCUMENTS_SQL),
+    (jobs.collaboration_network, bibliography.COLLABORATION_NETWORK_SQL),
+    (jobs.key_works_by_subject, bibliography.KEY_WORKS_BY_SUBJECT_SQL),
     (jobs.document_author_list, bibliography.DOCUMENT_AUTHOR_LIST_SQL),
     (jobs.remove_orphan_chunks, maintenance.REMOVE_ORPHAN_CHUNKS_SQL),
     (jobs.check_embedding_vectors, maintenance.CHECK_EMBEDDING_VECTORS_SQL),

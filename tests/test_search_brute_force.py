@@ -202,3 +202,14 @@ def test_requests_with_own_limits_equal_separate_searches(spark, sf001):
                                         similarity_threshold=threshold).collect():
             expected[(f"s{r.query_id}", r.rank)] = (r.document_id, round(r.similarity_score, 9))
     assert got and got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_probed_search_finds_nine_tenths_of_the_exact_hits(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    key = lambda df: {(r.query_id, r.document_id, r.chunk_text) for r in df.collect()}
+    exact, found = key(jobs.semantic_search(spark, folder)), key(jobs.ann_search(spark, folder))
+    per_query = {}
+    for hit in exact:
+        per_query.setdefault(hit[0], []).append(hit in found)
+    assert np.mean([np.mean(hits) for hits in per_query.values()]) >= 0.9
