@@ -410,6 +410,14 @@ def cascade_delete(spark, folder, year: int = 2010, author_year: int = 2024):
     return maintenance.delete_counts(tables, written)
 
 
+def merge_repeated_documents(spark, folder):
+    """Write the store's tables with documents that share a doc_id merged; count per kept document."""
+    after = maintenance.merge_repeated_documents(*[_t(spark, folder, n) for n in (
+        "stored_documents", "stored_chunks", "article_authors", "citations")])
+    out = new_work_dir(spark, "merge")
+    return maintenance.merge_counts({n: _write(df, os.path.join(out, n)) for n, df in after.items()})
+
+
 def check_constraints(spark, folder):
     names = ("stored_documents", "stored_chunks", "authors", "article_authors", "citations", "search_log")
     v = maintenance.check_constraints({n: _t(spark, folder, n) for n in names})

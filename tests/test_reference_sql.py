@@ -34,6 +34,7 @@ CASES = [
     (jobs.key_works_by_subject, bibliography.KEY_WORKS_BY_SUBJECT_SQL),
     (jobs.document_author_list, bibliography.DOCUMENT_AUTHOR_LIST_SQL),
     (jobs.remove_orphan_chunks, maintenance.REMOVE_ORPHAN_CHUNKS_SQL),
+    (jobs.merge_repeated_documents, maintenance.MERGE_COUNTS_SQL),
     (jobs.check_embedding_vectors, maintenance.CHECK_EMBEDDING_VECTORS_SQL),
     (jobs.documents_without_chunks, maintenance.DOCUMENTS_WITHOUT_CHUNKS_SQL),
     (jobs.knn_shared_embeddings, search.NEAREST_NEIGHBOURS_SQL),
