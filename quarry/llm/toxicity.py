@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 MAX_FIT_DOCUMENTS = 20_000  # of each kind, chosen by a hash of doc_id
 MAX_FEATURES = 512
 MIN_TOXIC_DOCUMENTS = 3
@@ -107,14 +109,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None =
     place = F.xxhash64("doc_id")
     chosen = marks.filter("toxic = 1").orderBy(place).limit(max_documents).union(
         marks.filter("toxic = 0").orderBy(place).limit(max_documents))
-    sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_documents of each kind
-              .select(F.col("toxic").cast("int"), "text").mapInArrow(list_features, "toxic int, words array<string>"))
-    p, u = F.col("p") / max(1, sizes.get(1, 1)), F.col("u") / max(1, sizes.get(0, 1))
-    both = (F.col("p") + F.col("u")) / max(1, sum(sizes.values()))
-    z = (p - u) / F.sqrt(both * (1 - both) * (1 / sizes[1] + 1 / max(1, sizes.get(0, 1))) + 1e-12)
+    sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_documents of each kind
+                         .select(F.col("toxic").cast("int"), "text")
+                         .mapInArrow(list_features, "toxic int, words array<string>"))
+    read = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
+    n_toxic, n_others = read.get(1, 0), read.get(0, 0)
+    if not n_toxic:
+        return ToxicityModel({}, -5.0)
+    p, u = F.col("p") / n_toxic, F.col("u") / max(1, n_others)
+    both = (F.col("p") + F.col("u")) / (n_toxic + n_others)
+    z = (p - u) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / max(1, n_others)) + 1e-12)
     counts = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
               .agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("u"))
-              .filter(F.col("p") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * sizes[1]))
+              .filter(F.col("p") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * n_toxic))
               .withColumn("z", z).filter((F.col("z") >= MIN_Z) & (p >= MIN_LIFT * u))
               .orderBy(F.desc("z"), "word").limit(MAX_FEATURES))
     features = [r["word"] for r in counts.select("word").collect() if r["word"]]
@@ -124,8 +131,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None =
     table, toxic = np.zeros((len(rows), len(features)), np.float32), np.array([r["toxic"] == 1 for r in rows])
     for i, r in enumerate(rows):
         table[i, [column[w] for w in r["found"]]] = 1
-    if not toxic.any():
-        return ToxicityModel({}, -5.0)
     unlabelled = table if toxic.all() else np.vstack([table[~toxic], resampled(table[toxic], (~toxic).sum(), prior)])
     weights, bias = fit_positive_unlabelled(table[toxic], unlabelled, prior)
     bias -= cut_off(unlabelled @ weights + bias, prior)

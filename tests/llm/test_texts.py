@@ -81,3 +81,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert scores[600] == scores[601] < 0.5 <= scores[602]
     none = toxicity.fit_toxicity(documents, labels.filter("toxic = 0"))
     assert none.score("anything") < 0.5
+
+
+def test_toxicity_learns_from_a_sample_far_below_the_labels(spark):
+    # Made-up texts; "grumbleton" and "snivelard" stand for insults.
+    rng = random.Random(9)
+    insults = ("grumbleton", "snivelard")
+    texts = {i: text(rng, 1) + (f" You {insults[i // 2 % 2]}!" if i % 2 == 0 else "") for i in range(2400)}
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in texts], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(corpus(spark, texts), labels, max_documents=50)
+    assert set(insults) <= set(model.weights)
+    assert all((model.score(t) >= 0.5) == (i % 2 == 0) for i, t in texts.items())
