@@ -1,20 +1,74 @@
 """From band keys to classes of near-duplicates, without pairing whole buckets.
 
 Items that share a band key are candidates.  A bucket may hold thousands of
-edited copies, so its members are not paired with each other: each is paired
-with the bucket's hub, the member that shares the most keys with others.  An
-edited copy is nearer to its original than to other copies, and the original is
-what all of them share keys with.  Every band has its own buckets and hubs.
+edited copies, so its members are not all paired with each other: first each is
+compared with the bucket's hub, the member that shares the most keys with
+others, often the original of all copies.  Members that are still apart get further
+hubs, until every two of a bucket are in one class or have been compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
 
 MAX_BROADCAST_IDS = 1_000_000
+HUB_GROWTH = 4  # times as many hubs in a bucket as in the round before
+
+
+def bucket_members(keyed: DataFrame) -> DataFrame:
+    """Rows ``(id, key)`` of the keys that several items share, from rows ``(id, keys)``.
+
+    Keys are unique to their band.  Sizes are summed before rows move.
+    """
+    rows = keyed.select("id", F.explode("keys").alias("key"))
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return cut_lineage(rows.join(shared, "key").select("id", "key"))
+
+
+def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Links ``(id, hub)`` between members ``(id, key)`` of the same buckets, and their :func:`components`.
+
+    ``similar`` gets distinct pairs ``(id, hub)`` and returns those that are near.
+    No two items that share a bucket end in different components unless
+    they were compared.  A hub leaves its bucket once it has been compared with all
+    members outside its component; a bucket is done when one component is left.
+    New hubs come from outside the bucket's largest component.
+    """
+    left = members.withColumn("root", F.col("id"))
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    weights = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weights, "id").groupBy("key").agg(
+        F.min(F.struct((-F.col("weight")).alias("w"), "id"))["id"].alias("hub")).withColumn("hub_root", F.col("hub"))
+    compared = links = roots = None
+    for step in count(1):
+        hubs = cut_lineage(hubs)
+        pairs = left.join(hubs, "key").filter("root != hub_root").select(
+            F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
+        pairs = cut_lineage(pairs.join(compared, ["id", "hub"], "left_anti") if compared else pairs)
+        compared = compared.union(pairs) if compared else pairs
+        found = cut_lineage(similar(pairs))
+        links = links.union(found) if links else found
+        edges = found.select(F.col("id").alias("a"), F.col("hub").alias("b"))
+        roots = cut_lineage(components(edges.union(roots.select("id", "root")) if roots else edges))
+        left = (left.drop("root").join(hubs.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
+                .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+        parts = left.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+        apart = (parts.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
+                 .select("key", F.col("main.root").alias("main"), (F.col("n") - F.col("main.n")).alias("others"))
+                 .filter("others > 0"))
+        left = cut_lineage(left.join(apart, "key"))
+        if left.isEmpty():
+            return links, roots
+        hubs = left.filter((F.col("root") != F.col("main")) & (
+            F.pmod(F.xxhash64("id", F.lit(step)), "others") < HUB_GROWTH ** step)).select(
+            "key", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
+        left = left.select("id", "key", "root")
 
 
 def hub_pairs(keyed: DataFrame) -> DataFrame:

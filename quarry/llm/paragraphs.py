@@ -5,9 +5,9 @@ into the middle of other text is then found as well.  Paragraphs of at least
 ``MIN_WORDS`` words take part.
 
 Equal paragraphs meet by their hash.  Different ones meet by bands of MinHash
-values over five-word shingles: paragraphs that share a band with its least
-member are compared by exact Jaccard similarity.  Links make components, and all
-but the first paragraph of a component may be removed.
+values over five-word shingles: paragraphs that share a band are compared by exact
+Jaccard similarity until their class is settled (see :mod:`quarry.llm.linking`).
+Links make components, and all but the first paragraph of a component may be removed.
 
 With 5 bands of 3 values a pair at a similarity of 0.8 meets with a chance of
 97 %, a pair at 0.9 with 99.9 %; more values to a band would lose such pairs.
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from quarry.llm.linking import components, only_ids
-from quarry.llm.shingles import Powers, least, mixed, shingle_hashes, similar_rows, text_blocks, word_hashes
+from quarry.llm.linking import linked_members, only_ids
+from quarry.llm.shingles import Powers, least, mixed, shingle_hashes, similar_texts, text_blocks, word_hashes
 from quarry.session import cut_lineage
 
 MIN_WORDS = 10
@@ -87,7 +87,7 @@ def occurrences(documents: DataFrame, min_words: int) -> DataFrame:
 
 
 def colliding(documents: DataFrame, min_words: int) -> DataFrame:
-    """Distinct pairs ``(id, hub)`` of different paragraphs' names that share a band.
+    """Distinct rows ``(id, key)``: names of paragraphs by the bands that different ones share.
 
     A batch sends each of its paragraphs once, so a band that a paragraph found
     everywhere makes large has one row per batch for it.
@@ -102,8 +102,9 @@ def colliding(documents: DataFrame, min_words: int) -> DataFrame:
             keys = np.concatenate([p.band_keys() for p in found])[first]
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(names, BANDS))], ["key", "id"])
     rows = documents.select("text").mapInArrow(run, "key bigint, id bigint")
-    return (rows.withColumn("hub", F.min("id").over(W.partitionBy("key"))).filter("id != hub")
-            .select("id", "hub").distinct())
+    band = W.partitionBy("key")
+    return (rows.withColumns({"least": F.min("id").over(band), "most": F.max("id").over(band)})
+            .filter("least != most").select("id", "key").distinct())
 
 
 def paragraph_texts(documents: DataFrame, min_words: int) -> DataFrame:
@@ -130,12 +131,10 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS,
     texts have no paragraphs; rows without ``doc_id`` take part and come first;
     repeated rows are copies of each other; other columns are not read.
     """
-    pairs = cut_lineage(colliding(documents, min_words))
-    involved = cut_lineage(pairs.select("id").union(pairs.select("hub")).distinct())
+    members = cut_lineage(colliding(documents, min_words))
+    involved = cut_lineage(members.select("id").distinct())
     texts = cut_lineage(only_ids(paragraph_texts(documents, min_words), involved, "id").dropDuplicates(["id"]))
-    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
-    links = both.select("id", "hub", "text", "other").mapInArrow(similar_rows(similarity), "id bigint, hub bigint")
-    roots = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    _, roots = linked_members(members, lambda pairs: similar_texts(pairs, texts, similarity))
     found = cut_lineage(occurrences(documents, min_words))
     place = F.struct("doc_id", "start")
     named = (found.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))

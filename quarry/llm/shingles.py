@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1 << 13  # a text's number in its block fits beside the bits of a shingle
@@ -149,3 +151,10 @@ def similar_rows(similarity: float):
                 (_, *right), = text_blocks(part.column(3), 1 << 62)
                 yield part.select([0, 1]).filter(pa.array(jaccard(left, right, kept) >= similarity))
     return run
+
+
+def similar_texts(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(id, hub)`` whose texts ``(id, text)`` have at least such Jaccard similarity."""
+    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
+    kind = pairs.schema["id"].dataType.simpleString()
+    return both.select("id", "hub", "text", "other").mapInArrow(similar_rows(similarity), f"id {kind}, hub {kind}")

@@ -154,3 +154,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (8, 0, "missing"), (9, 0, "missing"), (11, 3, "resolved"), (11, 3, "resolved")]
     assert next(r for r in found if r.record_id == 2).headers == {
         "etag": 'W/"1"', "content-type": "text/html", "date": "2"}
+
+
+def classes_by_all_pairs(texts, least):
+    """The root of each text when every pair of so similar ones is linked."""
+    sets, roots = {i: shingles(t) for i, t in texts.items()}, {i: i for i in texts}
+    for a in texts:
+        for b in texts:
+            if a < b and roots[a] != roots[b] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
+                low, high = sorted((roots[a], roots[b]))
+                roots = {i: low if r == high else r for i, r in roots.items()}
+    return roots
+
+
+def test_edited_copies_of_a_paragraph_stay_one_class(spark):
+    # Made-up copies; most are near the original only.
+    rng = random.Random(10)
+    original = sentence(rng, 60)
+    texts = {0: original} | {i: edited(rng, original, 1).replace("changed", f"w{i}") for i in range(1, 400)}
+    assert set(classes_by_all_pairs(texts, 0.8).values()) == {0}
+    found = paragraphs.repeated_paragraphs(corpus(spark, texts)).collect()
+    assert sum(r.class_doc_id == 0 for r in found) >= 0.99 * len(texts)
