@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.linking import hub_pairs, only_ids
-from quarry.llm.shingles import Powers, least, shingle_hashes, similar_rows, text_blocks, word_hashes
+from quarry.llm.linking import bucket_members, linked_members, only_ids
+from quarry.llm.shingles import Powers, least, shingle_hashes, similar_texts, text_blocks, word_hashes
 from quarry.session import cut_lineage
 
 BANDS, ROWS = 25, 5  # a pair at a similarity of 0.8 shares a band with a chance of 99.995 %
@@ -82,7 +82,7 @@ def band_keys(fingerprint: str) -> Column:
 def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``(id, hub)`` between different texts of at least such Jaccard similarity.
 
-    Fingerprints are banded, colliding documents are paired with their band's hub
+    Fingerprints are banded, colliding documents are paired by hubs
     (see :mod:`quarry.llm.linking`), and each pair's whole texts are compared.
     Of equal texts the one with the least ``doc_id`` takes part.  Rows without
     ``doc_id`` and texts without words have no links.
@@ -90,10 +90,9 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     prints = add_fingerprints(documents.select("doc_id", "text").filter("doc_id is not null"), {"text": "print"})
     texts = cut_lineage(prints.groupBy(F.md5("text").alias("digest")).agg(
         F.min("doc_id").alias("id"), F.first("print").alias("print")).filter(F.col("print") != "f" * SIZE * DIGITS))
-    pairs = cut_lineage(hub_pairs(texts.select("id", band_keys("print").alias("keys"))))
-    involved = cut_lineage(pairs.select("id").union(pairs.select("hub")).distinct())
+    members = bucket_members(texts.select("id", band_keys("print").alias("keys")))
+    involved = cut_lineage(members.select("id").distinct())
     bodies = cut_lineage(only_ids(documents.select(F.col("doc_id").alias("id"), "text"), involved, "id")
                          .dropDuplicates(["id"]))
-    both = pairs.join(bodies, "id").join(bodies.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
-    kind = pairs.schema["id"].dataType.simpleString()
-    return both.select("id", "hub", "text", "other").mapInArrow(similar_rows(similarity), f"id {kind}, hub {kind}")
+    links, _ = linked_members(members, lambda pairs: similar_texts(pairs, bodies, similarity))
+    return links

@@ -71,21 +71,6 @@ def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
         left = left.select("id", "key", "root")
 
 
-def hub_pairs(keyed: DataFrame) -> DataFrame:
-    """Distinct pairs ``(id, hub)`` from rows ``(id, keys)``; keys are unique to their band.
-
-    Buckets of one item make no pair.  Sizes are summed before rows move, and
-    the joins meet one row per bucket or item, so large buckets can be split.
-    """
-    rows = keyed.select("id", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = cut_lineage(rows.join(shared, "key"))
-    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    hubs = members.join(weights, "id").groupBy("key").agg(
-        F.min(F.struct((-F.col("weight")).alias("w"), "id"))["id"].alias("hub"))
-    return members.join(hubs, "key").filter("id != hub").select("id", "hub").distinct()
-
-
 def only_ids(rows: DataFrame, ids: DataFrame, column: str, keep: bool = True) -> DataFrame:
     """The rows whose ``column`` is in ``ids (id)``, or is not, if ``keep`` is false.
 

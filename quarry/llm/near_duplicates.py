@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import text_or_empty
-from quarry.llm.linking import components, hub_pairs, only_ids
+from quarry.llm.linking import bucket_members, linked_members, only_ids
 from quarry.llm.shingles import SHINGLE_BITS, Powers, distinct_shingles, least, mixed, text_blocks
 from quarry.session import cut_lineage
 
@@ -189,12 +189,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     rarity = rarity_weights(document_counts(documents))
     rows = cut_lineage(banded_texts(documents, rarity))
     texts = cut_lineage(rows.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")))
-    pairs = cut_lineage(hub_pairs(texts.filter("id is not null").select("id", "keys")))
-    involved = cut_lineage(pairs.select("id").union(pairs.select("hub")).distinct())
+    members = bucket_members(texts.filter("id is not null").select("id", "keys"))
+    involved = cut_lineage(members.select("id").distinct())
     bodies = cut_lineage(only_ids(documents.select(F.col("doc_id").alias("id"), "text"), involved, "id")
                          .dropDuplicates(["id"]))
-    links = similar_pairs(pairs, bodies, rarity, similarity)
-    roots = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    _, roots = linked_members(members, lambda pairs: similar_pairs(pairs, bodies, rarity, similarity))
     classes = texts.select("digest", "id").join(roots, "id", "left").select(
         "digest", F.coalesce("root", "id").alias("class_id"))
     return rows.join(classes, "digest").select(

@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import fingerprints, linking, mixing, near_duplicates, paragraphs, repeated_text, revisits, shards
+from quarry.llm.shingles import text_blocks
 from tests.llm.rows import corpus, sentence, text
 
 
@@ -175,3 +177,20 @@ def test_edited_copies_of_a_paragraph_stay_one_class(spark):
     assert set(classes_by_all_pairs(texts, 0.8).values()) == {0}
     found = paragraphs.repeated_paragraphs(corpus(spark, texts)).collect()
     assert sum(r.class_doc_id == 0 for r in found) >= 0.99 * len(texts)
+
+
+def test_edited_copies_without_their_original_against_all_pairs(spark):
+    # Made-up copies of a text that isn't in the table.
+    rng = random.Random(11)
+    original = sentence(rng, 300)
+    texts = {i: edited(rng, original, 3 + i % 2).replace("changed", f"w{i}") for i in range(100)}
+    found = near_duplicates.near_duplicate_classes(corpus(spark, texts)).collect()
+    weights = near_duplicates.rarity_weights(near_duplicates.document_counts(corpus(spark, texts)))
+    sampler = near_duplicates.WeightedSampler(weights)
+    block = lambda ids: next(text_blocks(pa.array([texts[i] for i in ids]), 1 << 62))[1:]
+    pairs = [(a, b) for a in texts for b in texts if a < b]
+    near = sampler.similarity(block([a for a, _ in pairs]), block([b for _, b in pairs])) >= 0.8
+    links = spark.createDataFrame([p for p, n in zip(pairs, near) if n], "a bigint, b bigint")
+    expected = {i: i for i in texts} | {r.id: r.root for r in linking.components(links).collect()}
+    assert len({r.class_id for r in found}) == len(set(expected.values()))
+    assert {r.doc_id: r.class_id for r in found} == expected
