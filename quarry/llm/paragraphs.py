@@ -1,8 +1,10 @@
 """Paragraphs that occur again elsewhere, by MinHash banding.
 
-A paragraph is a line, cut further at its sentence ends: a passage that was set
-into the middle of other text is then found as well.  Paragraphs of at least
-``MIN_WORDS`` words take part.
+Lines of at least ``MIN_WORDS`` words are compared as a whole, and also sentence by
+sentence: a passage that was set into the middle of other text is then found as
+well.  A shorter sentence is joined to those behind it in its line, or before it at
+the line's end, until they have ``MIN_WORDS`` words.  So paragraphs may overlap; those
+that overlap the first one of their class are no repeats of it.
 
 Equal paragraphs meet by their hash.  Different ones meet by bands of MinHash
 values over five-word shingles: paragraphs that share a band are compared by exact
@@ -24,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from quarry.llm.linking import linked_members, only_ids
-from quarry.llm.shingles import Powers, least, mixed, shingle_hashes, similar_texts, text_blocks, word_hashes
+from quarry.llm.shingles import WIDTH, Powers, mixed, shingle_hashes, similar_texts, text_blocks, word_hashes
 from quarry.session import cut_lineage
 
 MIN_WORDS = 10
@@ -48,12 +50,11 @@ class Paragraphs:
         begin = np.flatnonzero(solid[1:-1] & (~solid[:-2] | border[:-1]))
         end = np.flatnonzero(solid[1:-1] & (~solid[2:] | border[1:])) + 1
         lines = np.r_[0, np.cumsum(data == 10)]
-        last = np.isin(data[end - 1], SENTENCE_ENDS) | np.r_[lines[begin[1:]] != lines[end[:-1]], True] if n else end > 0
-        last[self.texts[1:][self.texts[1:] > 0] - 1] = True
-        self.bounds = np.r_[0, np.flatnonzero(last) + 1]
-        first, stop = self.bounds[:-1], self.bounds[1:]
-        self.kept = np.flatnonzero(stop - first >= min_words)
-        first, stop = first[self.kept], stop[self.kept]
+        line_end = np.r_[lines[begin[1:]] != lines[end[:-1]], True] if n else end > 0
+        line_end[self.texts[1:][self.texts[1:] > 0] - 1] = True
+        last = line_end | np.isin(data[end - 1], SENTENCE_ENDS)
+        first, stop = self.stretches(np.r_[0, np.flatnonzero(last) + 1], np.r_[0, np.flatnonzero(line_end) + 1], min_words)
+        self.first, self.stop = first, stop
         up, down = kept.upto(n)
         sums = np.r_[np.uint64(0), np.cumsum(self.words * up[:n])]
         self.names = mixed((sums[stop] - sums[first]) * down[first] + (stop - first).astype(np.uint64)).view(np.int64)
@@ -62,12 +63,31 @@ class Paragraphs:
         self.start = begin[first] - offsets[self.text] if n else first
         self.end = end[stop - 1] - offsets[self.text] if n else first
 
+    @staticmethod
+    def stretches(sentences: np.ndarray, lines: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of every paragraph and the one behind its last, from the bounds of sentences and lines."""
+        long = np.flatnonzero(np.diff(lines) >= min_words)
+        whole, begin = np.c_[lines[long], lines[long + 1]], sentences[:-1]
+        line = np.searchsorted(lines, begin, "right") - 1
+        solid = np.isin(line, long)
+        begin, line_stop = begin[solid], lines[line[solid] + 1]
+        stop = sentences[np.minimum(np.searchsorted(sentences, begin + min_words), len(sentences) - 1)]
+        late = begin + min_words > line_stop
+        begin = np.where(late, sentences[np.searchsorted(sentences, line_stop - min_words, "right") - 1], begin)
+        found = np.unique(np.r_[whole, np.c_[begin, np.where(late, line_stop, stop)]], axis=0)
+        return found[:, 0], found[:, 1]
+
     def band_keys(self) -> np.ndarray:
-        shingles, bounds = shingle_hashes(self.words, self.bounds)
-        keys = np.zeros((len(self.bounds) - 1, BANDS), np.uint64)
+        keys = np.zeros((len(self.first), BANDS), np.uint64)
+        if not len(keys):
+            return keys.view(np.int64)
+        shingles, _ = shingle_hashes(self.words, np.array([0, len(self.words)]))
+        first = np.minimum(self.first, len(shingles) - 1)
+        ranges = np.c_[first, np.maximum(self.stop - WIDTH + 1, first + 1)].ravel()
         for k, factor in enumerate(FACTORS):
-            keys[:, k // ROWS] = mixed(keys[:, k // ROWS] * np.uint64(3) + least(mixed(shingles * factor), bounds, np.uint64(0)))
-        return (keys[self.kept] + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            values = np.r_[mixed(shingles * factor), np.uint64(0)]  # a range may end behind the last shingle
+            keys[:, k // ROWS] = mixed(keys[:, k // ROWS] * np.uint64(3) + np.minimum.reduceat(values, ranges)[::2])
+        return (keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def occurrences(documents: DataFrame, min_words: int) -> DataFrame:
@@ -126,7 +146,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS,
 
     Returns ``doc_id, start, end, n_words, class_doc_id, class_start, removed``:
     the place in bytes of the UTF-8 text, the first paragraph of the class
-    (by ``doc_id``, then place) and whether this one is to go.  Documents without
+    (by ``doc_id``, then place) and whether this one is to go.  Paragraphs may overlap.  Documents without
     such a paragraph have no row.  Repeats within a text count.  Null and empty
     texts have no paragraphs; rows without ``doc_id`` take part and come first;
     repeated rows are copies of each other; other columns are not read.
@@ -136,14 +156,16 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS,
     texts = cut_lineage(only_ids(paragraph_texts(documents, min_words), involved, "id").dropDuplicates(["id"]))
     _, roots = linked_members(members, lambda pairs: similar_texts(pairs, texts, similarity))
     found = cut_lineage(occurrences(documents, min_words))
-    place = F.struct("doc_id", "start")
-    named = (found.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+    place = F.struct("doc_id", "start", "end")
+    named = (found.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
              .join(roots.withColumnRenamed("id", "name"), "name", "left").filter("n > 1 or root is not null")
              .withColumn("root", F.coalesce("root", "name")))
     named = cut_lineage(named)
-    classes = named.groupBy("root").agg(F.min("first").alias("first"))
+    classes = named.groupBy("root").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("n")).filter(
+        "n > 1 or not (last.doc_id <=> first.doc_id and last.start < first.end)").select("root", "first")
     members = cut_lineage(named.select("name", "root").join(classes, "root").select("name", "first"))
     few = members.count() <= 1_000_000
     return (found.join(F.broadcast(members) if few else members, "name")
             .select("doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("class_doc_id"),
-                    F.col("first.start").alias("class_start"), (~place.eqNullSafe(F.col("first"))).alias("removed")))
+                    F.col("first.start").alias("class_start"),
+                    (~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") < F.col("first.end")))).alias("removed")))

@@ -194,3 +194,15 @@ def test_edited_copies_without_their_original_against_all_pairs(spark):
     expected = {i: i for i in texts} | {r.id: r.root for r in linking.components(links).collect()}
     assert len({r.class_id for r in found}) == len(set(expected.values()))
     assert {r.doc_id: r.class_id for r in found} == expected
+
+
+def test_repeated_passages_of_short_sentences(spark):
+    rng = random.Random(12)
+    short = " ".join(sentence(rng, 4) for _ in range(12))
+    texts = {i: text(rng) for i in range(5)} | {5: short, 6: sentence(rng, 30) + " " + short + " " + sentence(rng, 30)}
+    texts |= {7: "Yes. " + sentence(rng, 50) + " No.", 8: sentence(rng, 3) + " " + sentence(rng, 3)}
+    found = paragraphs.repeated_paragraphs(corpus(spark, texts)).collect()
+    assert {r.doc_id for r in found} == {5, 6} and not any(r.removed for r in found if r.doc_id == 5)
+    gone = {at for r in found if r.removed for at in range(r.start, r.end)}
+    begin = texts[6].index(short)
+    assert set(range(begin, begin + len(short))) <= gone
