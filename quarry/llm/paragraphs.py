@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -110,21 +111,32 @@ def colliding(documents: DataFrame, min_words: int) -> DataFrame:
     """Distinct rows ``(id, key)``: names of paragraphs by the bands that different ones share.
 
     A batch sends each of its paragraphs once, so a band that a paragraph found
-    everywhere makes large has one row per batch for it.
+    everywhere makes large has one row per batch for it.  Places are counted in words
+    over all texts: a band whose paragraphs all overlap each other holds no repeat.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = Powers()
+        kept, at = Powers(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            found = [Paragraphs(data, offsets, kept, min_words) for _, data, offsets in text_blocks(batch.column(0))]
+            found, starts, stops = [], [], []
+            for _, data, offsets in text_blocks(batch.column(0)):
+                found.append(Paragraphs(data, offsets, kept, min_words))
+                starts.append(found[-1].first + at)
+                stops.append(found[-1].stop + at)
+                at += len(found[-1].words)
             if not found:
                 continue
-            names, first = np.unique(np.concatenate([p.names for p in found]), return_index=True)
+            every = np.concatenate([p.names for p in found])
+            names, first = np.unique(every, return_index=True)
+            last = len(every) - 1 - np.unique(every[::-1], return_index=True)[1]
             keys = np.concatenate([p.band_keys() for p in found])[first]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(names, BANDS))], ["key", "id"])
-    rows = documents.select("text").mapInArrow(run, "key bigint, id bigint")
+            columns = (names, np.concatenate(starts)[last], np.concatenate(stops)[first])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *[pa.array(np.repeat(c, BANDS)) for c in columns]],
+                                             ["key", "id", "start", "stop"])
+    rows = documents.select("text").mapInArrow(run, "key bigint, id bigint, start bigint, stop bigint")
     band = W.partitionBy("key")
-    return (rows.withColumns({"least": F.min("id").over(band), "most": F.max("id").over(band)})
-            .filter("least != most").select("id", "key").distinct())
+    return (rows.withColumns({"least": F.min("id").over(band), "most": F.max("id").over(band),
+                              "last_start": F.max("start").over(band), "first_stop": F.min("stop").over(band)})
+            .filter("least != most and last_start >= first_stop").select("id", "key").distinct())
 
 
 def paragraph_texts(documents: DataFrame, min_words: int) -> DataFrame:
