@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, line_quality, mixing, near_duplicates, paragraphs, repeated_text, shards, toxicity
+from quarry.llm import byte_bpe, decontamination, line_quality, mixing, near_duplicates, paragraphs
+from quarry.llm import repeated_text, shards, toxicity
 from quarry.sources.corpus import read_table
 
 IN_HELD_OUT_FIFTH = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
@@ -66,3 +67,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and whether it is the one kept."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and a digest of the items found."""
+    found = decontamination.find_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
