@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, decontamination, line_quality, mixing, near_duplicates, paragraphs
-from quarry.llm import repeated_text, shards, toxicity
+from quarry.llm import byte_bpe, collocations, decontamination, line_quality, mixing, near_duplicates, paragraphs
+from quarry.llm import repeated_text, shards, toxicity, whitening
 from quarry.sources.corpus import read_table
 
 IN_HELD_OUT_FIFTH = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
@@ -74,3 +74,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings along their first principal components, in standard deviations."""
+    return whitening.whiten(read_table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation as bigint)"))
