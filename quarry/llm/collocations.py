@@ -35,9 +35,9 @@ SUPPORT = 10
 MAX_WORDS = 3
 CONTAINED = 50    # per cent of a phrase's occurrences inside a longer one that make it a part of that
 FIRST = 2000      # collocations listed per language
-SHARDS = 5
+SHARDS = 2        # more shards lower the support in each, and more phrases are counted in vain
 SLOT_BITS = 28    # the bit map has 2 ** SLOT_BITS bits, 32 MB
-BUFFER = 1 << 22  # phrases a task holds before it sends them on
+BUFFER = 1 << 21  # phrases a task holds before it sends them on
 RANGE_BYTES = 16 << 20  # of text behind the hashes that are compared in one task
 
 LETTERS = np.arange(256, dtype=np.uint8)
@@ -182,7 +182,7 @@ def count_marked(texts: DataFrame, bits: np.ndarray, max_words: int) -> DataFram
         return pa.concat_tables(tables).group_by(names[:3], use_threads=False).aggregate([("n", "sum")]).rename_columns(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n, least = [], 0, BUFFER // 8
+        held, n, least = [], 0, BUFFER // 4
         for words, langs in blocks_of_words(batches):
             for table in counts(words, langs):
                 held.append(table)
