@@ -36,7 +36,7 @@ MAX_WORDS = 3
 CONTAINED = 50    # per cent of a phrase's occurrences inside a longer one that make it a part of that
 FIRST = 2000      # collocations listed per language
 SHARDS = 2        # more shards lower the support in each, and more phrases are counted in vain
-SLOT_BITS = 28    # the bit map has 2 ** SLOT_BITS bits, 32 MB
+SLOT_BITS = 27    # the bit map has 2 ** SLOT_BITS bits, 16 MB
 BUFFER = 1 << 21  # phrases a task holds before it sends them on
 RANGE_BYTES = 16 << 20  # of text behind the hashes that are compared in one task
 
@@ -152,6 +152,7 @@ def frequent_somewhere(texts: DataFrame, sizes: list[int], bits: np.ndarray | No
     size = len(found) >> range_bits
     for row in rows.groupBy("place").applyInArrow(mine, "place int, bits binary").toLocalIterator():
         found[row.place * size:(row.place + 1) * size] |= np.frombuffer(zlib.decompress(row.bits), np.uint8)
+    shared.unpersist()
     return found
 
 
@@ -182,7 +183,7 @@ def count_marked(texts: DataFrame, bits: np.ndarray, max_words: int) -> DataFram
         return pa.concat_tables(tables).group_by(names[:3], use_threads=False).aggregate([("n", "sum")]).rename_columns(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n, least = [], 0, BUFFER // 4
+        held, n, least = [], 0, BUFFER // 8
         for words, langs in blocks_of_words(batches):
             for table in counts(words, langs):
                 held.append(table)
