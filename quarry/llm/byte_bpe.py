@@ -32,7 +32,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, letters, digits, other signs (each with a blank in front at most), and blanks.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Remembered pieces and pairs of a worker; past it they are forgotten and worked out again.
-MAX_REMEMBERED = 800_000
+MAX_REMEMBERED = 300_000
 MAX_REMEMBERED_LENGTH = 64
 NO_RANK = 1 << 40
 DOUBLE_BLANK = re.compile(r" \s")

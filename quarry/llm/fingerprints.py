@@ -94,5 +94,6 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     involved = cut_lineage(members.select("id").distinct())
     bodies = cut_lineage(only_ids(documents.select(F.col("doc_id").alias("id"), "text"), involved, "id")
                          .dropDuplicates(["id"]))
-    links, _ = linked_members(members, lambda pairs: similar_texts(pairs, bodies, similarity))
+    sketches = cut_lineage(texts.join(involved, "id").select("id", F.unhex("print").alias("draws")))
+    links, _ = linked_members(members, sketches, lambda pairs: similar_texts(pairs, bodies, similarity))
     return links

@@ -1,24 +1,34 @@
 """From band keys to classes of near-duplicates, without pairing whole buckets.
 
-Items that share a band key are candidates.  A bucket may hold thousands of
-edited copies, so its members are not all paired with each other: first each is
-compared with the bucket's hub, the member that shares the most keys with
-others, often the original of all copies.  Members that are still apart get further
-hubs, until every two of a bucket are in one class or have been compared.
+Items that share a band key are candidates.  A bucket may hold thousands of edited copies,
+or of items that share one passage only, so its members are not all paired with each
+other.  First each is compared with the bucket's hub, the member that shares the most
+keys with others, often the original of all copies.  If members are still apart, the
+bucket is sorted by their sketches, so that similar ones come to stand near each other, and
+each is compared with those up to ``REACH`` places before it.  That settles a bucket of up to ``REACH``
+members; larger ones are sorted in fresh orders as long as at least one in ``YIELD`` pairs compared is a new link.
+So the comparisons of a pass grow with the bucket, not with its square.
+
+Whole texts are compared only where two sketches agree in ``LIKELY`` of their draws.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.ordering import running_totals
 from quarry.session import cut_lineage
 
 MAX_BROADCAST_IDS = 1_000_000
-HUB_GROWTH = 4  # times as many hubs in a bucket as in the round before
+REACH = 16
+YIELD = 1000
+LIKELY = 0.65  # with 64 draws, 1 of 700 pairs at a similarity of just 0.8 agrees in fewer
 
 
 def bucket_members(keyed: DataFrame) -> DataFrame:
@@ -31,44 +41,80 @@ def bucket_members(keyed: DataFrame) -> DataFrame:
     return cut_lineage(rows.join(shared, "key").select("id", "key"))
 
 
-def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def linked_members(members: DataFrame, sketches: DataFrame,
+                   similar: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Links ``(id, hub)`` between members ``(id, key)`` of the same buckets, and their :func:`components`.
 
-    ``similar`` gets distinct pairs ``(id, hub)`` and returns those that are near.
-    No two items that share a bucket end in different components unless
-    they were compared.  A hub leaves its bucket once it has been compared with all
-    members outside its component; a bucket is done when one component is left.
-    New hubs come from outside the bucket's largest component.
+    ``sketches (id, draws)`` holds as many random draws of every member, a byte or more each; similar items agree in
+    most of them.  ``similar`` gets distinct pairs ``(id, hub)`` and returns those that are near.
     """
-    left = members.withColumn("root", F.col("id"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     weights = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = members.join(weights, "id").groupBy("key").agg(
-        F.min(F.struct((-F.col("weight")).alias("w"), "id"))["id"].alias("hub")).withColumn("hub_root", F.col("hub"))
-    compared = links = roots = None
-    for step in count(1):
-        hubs = cut_lineage(hubs)
-        pairs = left.join(hubs, "key").filter("root != hub_root").select(
-            F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
-        pairs = cut_lineage(pairs.join(compared, ["id", "hub"], "left_anti") if compared else pairs)
-        compared = compared.union(pairs) if compared else pairs
-        found = cut_lineage(similar(pairs))
-        links = links.union(found) if links else found
+        F.min(F.struct((-F.col("weight")).alias("w"), "id"))["id"].alias("hub"))
+    pairs = members.join(hubs, "key").filter("id != hub").select(
+        F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
+    other = sketches.select(F.col("id").alias("hub"), F.col("draws").alias("other"))
+    found = links = cut_lineage(similar(cut_lineage(likely(pairs.join(sketches, "id").join(other, "hub")))))
+    roots, left, last = None, members, False
+    for step in count():
         edges = found.select(F.col("id").alias("a"), F.col("hub").alias("b"))
         roots = cut_lineage(components(edges.union(roots.select("id", "root")) if roots else edges))
-        left = (left.drop("root").join(hubs.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
-                .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-        parts = left.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-        apart = (parts.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
-                 .select("key", F.col("main.root").alias("main"), (F.col("n") - F.col("main.n")).alias("others"))
-                 .filter("others > 0"))
-        left = cut_lineage(left.join(apart, "key"))
+        if last:
+            return links, roots
+        left = left.select("id", "key").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        apart = left.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n"))
+        apart = apart.filter((F.col("least") != F.col("most")) & (F.col("n") > (REACH if step else 1)))
+        left = cut_lineage(left.join(apart.select("key"), "key"))
         if left.isEmpty():
             return links, roots
-        hubs = left.filter((F.col("root") != F.col("main")) & (
-            F.pmod(F.xxhash64("id", F.lit(step)), "others") < HUB_GROWTH ** step)).select(
-            "key", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
-        left = left.select("id", "key", "root")
+        pairs = cut_lineage(neighbours(left.join(sketches, "id"), step))
+        found = cut_lineage(similar(pairs))
+        links, last = links.union(found), found.count() * YIELD < pairs.count()
+
+
+def neighbours(members: DataFrame, step: int) -> DataFrame:
+    """Distinct likely pairs ``(id, hub)`` of members ``(id, key, root, draws)`` near each other in a bucket, with other roots.
+
+    Each bucket is sorted by its members' draws, from another place on in every step, and cut into stretches of ``REACH``
+    members.  A stretch is compared with itself and with the one before it.
+    """
+    start = F.pmod(F.xxhash64("key", F.lit(step)), F.octet_length("draws")).cast("int")
+    rows = members.withColumn("start", start).withColumn("place", F.expr("substring(draws, start + 1) || substring(draws, 1, start)"))
+    rows = running_totals(rows.drop("start"), ["place"], {"n": F.lit(1)}, "key")
+    own = F.floor(F.col("n_before") / REACH)
+    rows = rows.select("key", own.alias("own"), "id", "root", "draws", F.explode(F.array(own, own + 1)).alias("stretch"))
+    stretches = rows.groupBy("key", "stretch").agg(F.collect_list(
+        F.struct("id", "root", "draws", (F.col("own") == F.col("stretch")).alias("new"))).alias("m"))
+    stretches = stretches.filter(F.exists("m.new", lambda new: new) & (F.size("m") > 1)).select("m.id", "m.root", "m.draws", "m.new")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, at = batch.column(0).flatten(), 0
+            left, right = [], []
+            for roots, draws, new in zip(*(batch.column(c).to_pylist() for c in (1, 2, 3))):
+                sketch, root, fresh = np.frombuffer(b"".join(draws), np.uint8).reshape(len(draws), -1), np.array(roots), np.array(new)
+                near = (root[:, None] != root) & (fresh[:, None] | fresh)
+                a, b = np.nonzero(np.triu(near, 1))
+                likely = (sketch[a] == sketch[b]).mean(axis=1) >= LIKELY
+                left.append(a[likely] + at)
+                right.append(b[likely] + at)
+                at += len(roots)
+            if at:
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(np.concatenate(side))) for side in (left, right)], ["a", "b"])
+    kind = members.schema["id"].dataType.simpleString()
+    return stretches.mapInArrow(run, f"a {kind}, b {kind}").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("hub")).distinct()
+
+
+def likely(pairs: DataFrame) -> DataFrame:
+    """The pairs ``(id, hub)`` of rows ``(id, hub, draws, other)`` whose draws agree often enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in (2, 3))
+                yield batch.select([0, 1]).filter(pa.array((one == other).mean(axis=1) >= LIKELY))
+    kind = pairs.schema["id"].dataType.simpleString()
+    return pairs.select("id", "hub", "draws", "other").mapInArrow(run, f"id {kind}, hub {kind}")
 
 
 def only_ids(rows: DataFrame, ids: DataFrame, column: str, keep: bool = True) -> DataFrame:

@@ -100,12 +100,13 @@ class WeightedSampler:
                 lookup[level - int(levels.min())] = self.rows[level]
         return lookup[levels - levels.min()]
 
-    def band_keys(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One key per text and band; texts without words get keys that the caller must not use."""
+    def sketches(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One key per text and band, and a byte of every draw; texts without words get some that the caller must not use."""
         keys, weights, bounds = self.weighted(data, offsets)
         bands = np.zeros((len(offsets) - 1, BANDS), np.uint64)
+        draws = np.zeros((len(offsets) - 1, BANDS * ROWS), np.uint8)
         if not len(keys):
-            return bands
+            return bands, draws
         shingle = mixed(keys & SHINGLE)
         low = shingle & np.uint64(0xFFFFFFFF)
         base = self.draw_table(np.rint(GRID * np.log2(weights)).astype(np.int64)) << DRAW_BITS
@@ -115,7 +116,8 @@ class WeightedSampler:
             place += base
             draw = least(table.take(place) + low, bounds, np.uint64(0))
             bands[:, k // ROWS] = mixed(bands[:, k // ROWS] * np.uint64(3) + draw)
-        return bands + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            draws[:, k] = mixed(draw) >> np.uint64(56)
+        return bands + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), draws
 
     def similarity(self, left: tuple, right: tuple) -> np.ndarray:
         """Weighted Jaccard similarity, text by text, of two blocks of as many texts."""
@@ -128,24 +130,25 @@ class WeightedSampler:
 
 
 def banded_texts(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``(doc_id, digest, keys)`` of every document; texts without words have no keys."""
+    """``(doc_id, digest, keys, draws)`` of every document; texts without words have no keys."""
     shared = documents.sparkSession.sparkContext.broadcast(rarity)  # 2 ** SLOT_BITS numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(shared.value)
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(2)):
-                keys = sampler.band_keys(data, offsets).view(np.int64)
+                keys, draws = sampler.sketches(data, offsets)
                 words = word_counts(data, offsets)
-                rows = [k if n else [] for k, n in zip(keys.tolist(), words)]
+                rows = [k if n else [] for k, n in zip(keys.view(np.int64).tolist(), words)]
                 part = batch.slice(first, len(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(rows, pa.list_(pa.int64()))], ["doc_id", "digest", "keys"])
+                    [part.column(0), part.column(1), pa.array(rows, pa.list_(pa.int64())),
+                     pa.array([d.tobytes() for d in draws], pa.binary())], ["doc_id", "digest", "keys", "draws"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     text = text_or_empty()
     return documents.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("digest"), text.alias("text")).mapInArrow(
-        run, f"doc_id {kind}, digest binary, keys array<bigint>")
+        run, f"doc_id {kind}, digest binary, keys array<bigint>, draws binary")
 
 
 def word_counts(data: np.ndarray, offsets: np.ndarray) -> list[int]:
@@ -188,15 +191,17 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     """
     rarity = rarity_weights(document_counts(documents))
     rows = cut_lineage(banded_texts(documents, rarity))
-    texts = cut_lineage(rows.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")))
+    texts = cut_lineage(rows.groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("draws").alias("draws")))
     members = bucket_members(texts.filter("id is not null").select("id", "keys"))
     involved = cut_lineage(members.select("id").distinct())
     bodies = cut_lineage(only_ids(documents.select(F.col("doc_id").alias("id"), "text"), involved, "id")
                          .dropDuplicates(["id"]))
-    _, roots = linked_members(members, lambda pairs: similar_pairs(pairs, bodies, rarity, similarity))
+    _, roots = linked_members(members, cut_lineage(texts.select("id", "draws").join(involved, "id")),
+                              lambda pairs: similar_pairs(pairs, bodies, rarity, similarity))
     classes = texts.select("digest", "id").join(roots, "id", "left").select(
         "digest", F.coalesce("root", "id").alias("class_id"))
-    return rows.join(classes, "digest").select(
+    return rows.select("doc_id", "digest").join(classes, "digest").select(
         "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept"))
 
 
