@@ -37,7 +37,7 @@ CONTAINED = 50    # per cent of a phrase's occurrences inside a longer one that
 FIRST = 2000      # collocations listed per language
 SHARDS = 2        # more shards lower the support in each, and more phrases are counted in vain
 SLOT_BITS = 27    # the bit map has 2 ** SLOT_BITS bits, 16 MB
-BUFFER = 1 << 21  # phrases a task holds before it sends them on
+BUFFER = 1 << 20  # phrases a task holds before it sends them on
 RANGE_BYTES = 16 << 20  # of text behind the hashes that are compared in one task
 
 LETTERS = np.arange(256, dtype=np.uint8)
@@ -183,7 +183,7 @@ def count_marked(texts: DataFrame, bits: np.ndarray, max_words: int) -> DataFram
         return pa.concat_tables(tables).group_by(names[:3], use_threads=False).aggregate([("n", "sum")]).rename_columns(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n, least = [], 0, BUFFER // 8
+        held, n, least = [], 0, BUFFER // 6
         for words, langs in blocks_of_words(batches):
             for table in counts(words, langs):
                 held.append(table)
@@ -191,6 +191,7 @@ def count_marked(texts: DataFrame, bits: np.ndarray, max_words: int) -> DataFram
             if n > 2 * least:
                 held = [summed(held)]
                 n = len(held[0])
+                pa.default_memory_pool().release_unused()
                 if n > least:
                     yield from held[0].to_batches(1 << 16)
                     held, n = [], 0
