@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.encoders import Encoder, hashing_encoder
 from quarry.operators.embedding import embed_queries
+from quarry.operators.related import nearest_others
 from quarry.operators.scoring import score_against_queries
 
 DEFAULT_LIMIT = 10
@@ -314,17 +315,10 @@ WHERE neighbour_rank <= 10
 
 def nearest_neighbours(vectors: DataFrame, k: int = 10, id_col: str = "vec_id",
                        label_col: str | None = "label") -> DataFrame:
-    """For every vector, its k most similar other vectors (ties by the other id).
-
-    The table is its own query batch, scored in passes of bounded size; the
-    vector length comes from the data.
-    """
-    q = vectors.select(F.col(id_col).cast("bigint").alias("query_id"), "embedding")
-    scored = score_against_queries(vectors.select(id_col, "embedding"), q, [id_col],
-                                   exclude_self=id_col, keep_top=k)
-    ranked = top_k(scored, k, [F.col("similarity").desc(), F.col(id_col)], rank_col="neighbour_rank")
-    out = ranked.select(F.col("query_id").alias(id_col), "neighbour_rank",
-                        F.col(id_col).alias("neighbour_id"), "similarity")
+    """For every vector, its k most similar other vectors of the same length (ties by the other id)."""
+    near = nearest_others(vectors.select(F.col(id_col).alias("id"), F.col("embedding").alias("vector")), k)
+    out = near.select(F.col("id").alias(id_col), F.col("rank").alias("neighbour_rank"),
+                      F.col("other_id").alias("neighbour_id"), "similarity")
     if label_col is None:
         return out
     labels = vectors.select(id_col, label_col)

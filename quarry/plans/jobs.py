@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from quarry.functions.encoders import hashing_encoder, onnx_sentence_encoder
 from quarry.functions.text import word_count
 from quarry.operators import (bibliography, chunking, cleaning, embedding, loading, lookups,
-                              maintenance, reports, search, search_log, textindex, vector_index)
+                              maintenance, related, reports, search, search_log, textindex, vector_index)
 from quarry.operators.scoring import score_against_queries
 from quarry.plans.ingest import run_load
+from quarry.plans.linked_load import load_linked_tables
 from quarry.session import ensure_utc, new_work_dir, shared_dir
 from quarry.sources import corpus
 
@@ -125,6 +126,15 @@ def apply_defaults(spark, folder, run_ts: dt.datetime | None = None):
     return loading.apply_defaults(winners, loading.run_time(run_ts))
 
 
+def load_authors_and_references(spark, folder, run_ts: dt.datetime | None = None):
+    """The report on loading authors, author links and references into a store that has only documents.
+
+    The store makes its own ``bib_id`` and ``created_at``, whatever the delivery holds there.
+    """
+    delivered = [_t(spark, folder, name) for name in ("authors", "article_authors", "citations", "stored_documents")]
+    return load_linked_tables(*delivered, os.path.join(new_work_dir(spark, "linked-load"), "store"), run_ts=run_ts)["report"]
+
+
 def _upserted(spark, folder, run_ts=None):
     winners = loading.latest_per_key(_prepared(spark, folder))
     stored = _t(spark, folder, "stored_documents")
@@ -354,6 +364,10 @@ def knn_shared_embeddings(spark, folder, k: int = 10):
     return search.nearest_neighbours(_t(spark, folder, "embeddings"), k=k)
 
 
+def related_documents(spark, folder, k: int = 10):
+    return related.related_documents(*_store(spark, folder), k=k)
+
+
 # Full-text analysis ------------------------------------------------------
 
 def tokenize_fields(spark, folder):

@@ -2,8 +2,8 @@
 
 import pytest
 
-from quarry.operators import bibliography, cleaning, lookups, maintenance, reports, search, search_log
-from quarry.plans import jobs
+from quarry.operators import bibliography, cleaning, lookups, maintenance, related, reports, search, search_log
+from quarry.plans import jobs, linked_load
 from quarry.sources import corpus
 from tests.compare import duck, rows_of, same_rows
 
@@ -37,6 +37,8 @@ CASES = [
     (jobs.merge_repeated_documents, maintenance.MERGE_COUNTS_SQL),
     (jobs.check_embedding_vectors, maintenance.CHECK_EMBEDDING_VECTORS_SQL),
     (jobs.documents_without_chunks, maintenance.DOCUMENTS_WITHOUT_CHUNKS_SQL),
+    (jobs.related_documents, related.RELATED_DOCUMENTS_SQL),
+    (jobs.load_authors_and_references, linked_load.LOAD_REPORT_SQL),
     (jobs.knn_shared_embeddings, search.NEAREST_NEIGHBOURS_SQL),
 ]
 
