@@ -19,7 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.llm.ordering import running_totals
@@ -28,9 +28,20 @@ from quarry.session import cut_lineage
 MAX_BROADCAST_IDS = 1_000_000
 REACH = 16
 YIELD = 1000
+PARTITION_ROWS = 50_000
 LIKELY = 0.65  # with 64 draws, 1 of 700 pairs at a similarity of just 0.8 agrees in fewer
 
 
+def kept(rows: DataFrame) -> DataFrame:
+    """The rows in the checkpoint folder, in as few partitions as their number asks for.
+
+    Many steps here work on few rows; spread over all partitions, each step would write a file for every one.
+    """
+    seen = Observation()
+    stored = cut_lineage(rows.observe(seen, F.count(F.lit(1)).alias("n")))
+    return stored.coalesce(1 + seen.get["n"] // PARTITION_ROWS)
+
+
 def bucket_members(keyed: DataFrame) -> DataFrame:
     """Rows ``(id, key)`` of the keys that several items share, from rows ``(id, keys)``.
 
@@ -38,7 +49,7 @@ def bucket_members(keyed: DataFrame) -> DataFrame:
     """
     rows = keyed.select("id", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return cut_lineage(rows.join(shared, "key").select("id", "key"))
+    return kept(rows.join(shared, "key").select("id", "key"))
 
 
 def linked_members(members: DataFrame, sketches: DataFrame,
@@ -55,21 +66,21 @@ def linked_members(members: DataFrame, sketches: DataFrame,
     pairs = members.join(hubs, "key").filter("id != hub").select(
         F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
     other = sketches.select(F.col("id").alias("hub"), F.col("draws").alias("other"))
-    found = links = cut_lineage(similar(cut_lineage(likely(pairs.join(sketches, "id").join(other, "hub")))))
+    found = links = kept(similar(kept(likely(pairs.join(sketches, "id").join(other, "hub")))))
     roots, left, last = None, members, False
     for step in count():
         edges = found.select(F.col("id").alias("a"), F.col("hub").alias("b"))
-        roots = cut_lineage(components(edges.union(roots.select("id", "root")) if roots else edges))
+        roots = kept(components(edges.union(roots.select("id", "root")) if roots else edges))
         if last:
             return links, roots
         left = left.select("id", "key").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         apart = left.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n"))
         apart = apart.filter((F.col("least") != F.col("most")) & (F.col("n") > (REACH if step else 1)))
-        left = cut_lineage(left.join(apart.select("key"), "key"))
+        left = kept(left.join(apart.select("key"), "key"))
         if left.isEmpty():
             return links, roots
-        pairs = cut_lineage(neighbours(left.join(sketches, "id"), step))
-        found = cut_lineage(similar(pairs))
+        pairs = kept(neighbours(left.join(sketches, "id"), step))
+        found = kept(similar(pairs))
         links, last = links.union(found), found.count() * YIELD < pairs.count()
 
 
@@ -147,7 +158,7 @@ def components(links: DataFrame) -> DataFrame:
     def state(rows: DataFrame) -> tuple:
         return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = cut_lineage(links.filter("a != b").select(
+    edges = kept(links.filter("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while (now := state(edges)) != before:
@@ -155,8 +166,8 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.select(F.col("a").alias("item"), F.col("b").alias("near")).union(
             edges.select(F.col("b").alias("item"), F.col("a").alias("near")))
         greater = hang(both).filter("near > item").select(F.col("near").alias("item"), F.col("m").alias("near"))
-        joined = hang(greater.distinct())
-        edges = cut_lineage(joined.select(F.col("near").alias("a"), F.col("m").alias("b"))
+        joined = hang(greater)
+        edges = kept(joined.select(F.col("near").alias("a"), F.col("m").alias("b"))
                             .union(joined.select(F.col("item").alias("a"), F.col("m").alias("b")))
                             .filter("a != b").distinct())
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(

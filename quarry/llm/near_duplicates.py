@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import text_or_empty
-from quarry.llm.linking import bucket_members, linked_members, only_ids
+from quarry.llm.linking import bucket_members, kept, linked_members, only_ids
 from quarry.llm.shingles import SHINGLE_BITS, Powers, distinct_shingles, least, mixed, text_blocks
 from quarry.session import cut_lineage
 
@@ -194,10 +194,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     texts = cut_lineage(rows.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("draws").alias("draws")))
     members = bucket_members(texts.filter("id is not null").select("id", "keys"))
-    involved = cut_lineage(members.select("id").distinct())
+    involved = kept(members.select("id").distinct())
     bodies = cut_lineage(only_ids(documents.select(F.col("doc_id").alias("id"), "text"), involved, "id")
                          .dropDuplicates(["id"]))
-    _, roots = linked_members(members, cut_lineage(texts.select("id", "draws").join(involved, "id")),
+    _, roots = linked_members(members, kept(texts.select("id", "draws").join(involved, "id")),
                               lambda pairs: similar_pairs(pairs, bodies, rarity, similarity))
     classes = texts.select("digest", "id").join(roots, "id", "left").select(
         "digest", F.coalesce("root", "id").alias("class_id"))
