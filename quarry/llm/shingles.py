@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BLOCK_TEXTS = 1 << 13  # a text's number in its block fits beside the bits of a shingle
 SHINGLE_BITS = 50
 WIDTH = 5
