@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.functions.encoders import hashing_encoder, onnx_sentence_encoder
 from quarry.functions.text import word_count
 from quarry.operators import (bibliography, chunking, cleaning, embedding, loading, lookups,
-                              maintenance, related, reports, search, search_log, textindex, vector_index)
+                              maintenance, related, reports, search, search_log, search_usage, textindex, vector_index)
 from quarry.operators.scoring import score_against_queries
 from quarry.plans.ingest import run_load
 from quarry.plans.linked_load import load_linked_tables
@@ -519,6 +519,12 @@ def search_latency_quantiles_approx(spark, folder):
     return search_log.search_latency_quantiles_approx(_t(spark, folder, "search_log"))
 
 
+def search_usage_rolling(spark, folder, days: int = 30):
+    """Search usage of the last ``days`` days on every day, read from daily summaries that are written first."""
+    daily = search_usage.daily_summaries(_t(spark, folder, "search_log"))
+    return search_usage.rolling_usage(_write(daily, os.path.join(new_work_dir(spark, "search-usage"), "daily")), days)
+
+
 def distinct_search_queries_approx(spark, folder):
     return search_log.distinct_search_queries_approx(_t(spark, folder, "search_log"))
 
