@@ -22,6 +22,7 @@ from quarry.functions.text import word_count
 from quarry.operators import (bibliography, chunking, cleaning, embedding, loading, lookups,
                               maintenance, related, reports, search, search_log, search_usage, textindex, vector_index)
 from quarry.operators.scoring import score_against_queries
+from quarry.plans.bucketed_load import BucketedStore
 from quarry.plans.ingest import run_load
 from quarry.plans.linked_load import load_linked_tables
 from quarry.session import ensure_utc, new_work_dir, shared_dir
@@ -126,6 +127,19 @@ def apply_defaults(spark, folder, run_ts: dt.datetime | None = None):
     return loading.apply_defaults(winners, loading.run_time(run_ts))
 
 
+def load_changed_buckets(spark, folder, split: str = "validation", run_ts: dt.datetime | None = None):
+    """Loads one split of the feed into the store kept in buckets: each bucket's rows, and whether the load wrote it."""
+    chunks, docs = _store(spark, folder)
+    store = BucketedStore(spark, new_work_dir(spark, "bucketed-store"))
+    store.documents.create(docs)
+    store.chunks.create(chunks)
+    written = store.load(corpus.read_corpus_split(_t(spark, folder, "articles"), split), run_ts=run_ts)
+    parts = [table.read().groupBy(table.bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(name).alias("table_name"), "bucket", "n_rows", F.col("bucket").isin(written[name]).alias("written"))
+             for name, table in (("documents", store.documents), ("chunks", store.chunks))]
+    return parts[0].union(parts[1])
+
+
 def load_authors_and_references(spark, folder, run_ts: dt.datetime | None = None):
     """The report on loading authors, author links and references into a store that has only documents.
 
