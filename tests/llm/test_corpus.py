@@ -137,6 +137,32 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert Counter(r.doc_id for r in mixed) == Counter([*texts, 7])
 
 
+def test_small_sources_stay_within_a_block_of_their_share(spark):
+    equal = {f"e{i}": 3 for i in range(1000)}
+    long_tail = {f"t{i}": max(1, 400 // (i + 1)) for i in range(600)}
+    for blocks in (equal, long_tail):
+        # One row fills two blocks, the others half a block each.
+        sizes = [(name, i, 50) for name, n in blocks.items() for i in range(2 * n)]
+        rows = mixing.schedule(spark.createDataFrame([("two", 0, 200), *sizes], "source string, at int, size int"),
+                               "source", "size", ["at"], block_bytes=100).collect()
+        assert len(rows) == len(sizes) + 1 and all(r.release <= r.turn < r.deadline for r in rows)
+        total = sum(blocks.values()) + 2
+        turns = {r.turn: r for r in rows}
+        assert len(turns) == total - 1 and max(turns) < total
+        streams = defaultdict(dict)
+        for r in rows:
+            streams[r.stream][r.source] = blocks.get(r.source, 2)
+        weights = mixing.tempered_weights({s: (sum(m.values()), len(m)) for s, m in streams.items()})
+        first_out = min(max(r.turn for r in rows if r.source == name) for m in streams.values() for name in m)
+        checked = 0
+        for turn in range(first_out + 1):
+            if r := turns.get(turn):
+                share = weights[r.stream] / len(streams[r.stream]) / sum(weights.values())
+                assert abs(r.block - share * turn) < 1 and abs(r.block + 1 - share * (turn + 1)) < 1
+                checked += 1
+        assert checked
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     # Made-up captures.
     page, other = "http://www.Example.com:80/a/#top", "https://example.com/a"
