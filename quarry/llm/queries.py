@@ -34,10 +34,10 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document, learned from four fifths of the labels."""
-    documents = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").filter(f"not ({IN_HELD_OUT_FIFTH})")
-    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+    """Toxicity of every document, learned from the other four fifths of documents and toxic labels."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    learned = [table.filter(f"not ({IN_HELD_OUT_FIFTH})") for table in (documents, labels)]
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(*learned))
     return scores.select("doc_id", F.expr(IN_HELD_OUT_FIFTH).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

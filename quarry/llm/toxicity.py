@@ -13,7 +13,8 @@ learn single documents by heart).
 
 The features are words and beginnings of words (which stand for all forms of a
 word) that occur in a clearly larger share of the toxic documents than of the
-unlabelled ones.  A document's score depends on which of
+unlabelled ones.  They are chosen twice, the second time against those unlabelled
+documents that the first model takes for clean.  A document's score depends on which of
 them it holds, not on its length, so a few words in a very long text count.
 """
 
@@ -25,17 +26,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
 
-MAX_FIT_DOCUMENTS = 20_000  # of each kind, chosen by a hash of doc_id
+MAX_FIT_DOCUMENTS = 20_000  # toxic ones, chosen by a hash of doc_id
+UNLABELLED_PER_TOXIC = 2  # some of them are toxic, so more are needed for as many clean ones
 MAX_FEATURES = 512
 MIN_TOXIC_DOCUMENTS = 3
 MIN_TOXIC_SHARE = 0.05  # rarer words mark single documents and their copies
 MIN_Z = 4.0
-MIN_LIFT = 10  # times as large a share of the toxic documents as of the others
+MIN_LIFT = 10  # times as large a share of the toxic documents as of the clean ones
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6, 7)  # letters; written with a hyphen behind them
 
@@ -65,6 +67,12 @@ class ToxicityModel:
         found = self.weights.keys() & text_features(text)
         return 1 / (1 + np.exp(-self.bias - sum(self.weights[w] for w in sorted(found))))
 
+    def log_odds(self, words: Column) -> Column:
+        """The score of a text with these distinct words, before it is brought between 0 and 1."""
+        weights = F.map_from_arrays(F.array(*map(F.lit, self.weights)), F.array(*map(F.lit, self.weights.values())))
+        return F.lit(self.bias) if not self.weights else F.aggregate(
+            F.array_intersect(words, F.map_keys(weights)), F.lit(self.bias), lambda total, w: total + weights[w])
+
 
 def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
                             steps: int = 400, rate: float = 0.05,
@@ -92,51 +100,86 @@ def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: fl
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None = None,
                  max_documents: int = MAX_FIT_DOCUMENTS) -> ToxicityModel:
-    """Fits the model on labelled documents; ``labels`` has ``doc_id`` and ``toxic``.
-
-    At most ``max_documents`` toxic ones and as many others are read, whose
-    labels are ignored.  ``prior`` defaults to the toxic share of the labels.
-    Rows with a null id or label don't take part, repeated labels count once.
-    Without a toxic document the model scores every text near 0.
+    """Fits the model on confirmed toxic documents beside unlabelled ones.
+
+    ``labels`` has ``doc_id`` and ``toxic``; only its rows with a 1 are read.  At
+    most ``max_documents`` of these documents take part, and at most
+    ``UNLABELLED_PER_TOXIC`` times as many of all ``documents``, whatever their label.  ``prior`` is the toxic share of all
+    documents; by default it is estimated (see :func:`estimated_prior`).
+    Rows with a null id don't take part, repeated labels count once.
+    Without a toxic document, or a word that tells them from others, the model
+    scores every text near 0.
     """
-    marks = (labels.filter("doc_id is not null and toxic is not null")
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    sizes = {r[0]: r[1] for r in marks.groupBy("toxic").count().collect()}
-    if prior is None:
-        prior = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    if not sizes.get(1):
-        return ToxicityModel({}, -5.0)
     place = F.xxhash64("doc_id")
-    chosen = marks.filter("toxic = 1").orderBy(place).limit(max_documents).union(
-        marks.filter("toxic = 0").orderBy(place).limit(max_documents))
-    sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_documents of each kind
-                         .select(F.col("toxic").cast("int"), "text")
-                         .mapInArrow(list_features, "toxic int, words array<string>"))
+    toxic_ids = labels.filter("doc_id is not null and toxic = 1").select("doc_id").distinct()
+    any_ids = documents.filter("doc_id is not null").select("doc_id")
+    chosen = (toxic_ids.orderBy(place).limit(max_documents).withColumn("toxic", F.lit(1))
+              .union(any_ids.orderBy(place).limit(UNLABELLED_PER_TOXIC * max_documents).distinct().withColumn("toxic", F.lit(0))))
+    sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ids, limited above
+                         .select("toxic", "text").mapInArrow(list_features, "toxic int, words array<string>"))
     read = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
-    n_toxic, n_others = read.get(1, 0), read.get(0, 0)
+    n_toxic, n_any = read.get(1, 0), read.get(0, 0)
     if not n_toxic:
         return ToxicityModel({}, -5.0)
-    p, u = F.col("p") / n_toxic, F.col("u") / max(1, n_others)
-    both = (F.col("p") + F.col("u")) / (n_toxic + n_others)
-    z = (p - u) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / max(1, n_others)) + 1e-12)
-    counts = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("u"))
-              .filter(F.col("p") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * n_toxic))
-              .withColumn("z", z).filter((F.col("z") >= MIN_Z) & (p >= MIN_LIFT * u))
-              .orderBy(F.desc("z"), "word").limit(MAX_FEATURES))
-    features = [r["word"] for r in counts.select("word").collect() if r["word"]]
-    known = F.array(*[F.lit(f) for f in features]).cast("array<string>")
+    shares = word_shares(sample, n_toxic, n_any)
+    prior = estimated_prior(shares, n_toxic, n_any) if prior is None else prior
+    clean = (F.col("u") - prior * F.col("p")) / max(1e-6, 1 - prior)
+    model = fit_words(sample, telling_words(shares, clean), prior)
+    # Toxic documents among the unlabelled ones hide words; without those found so far, more words tell.
+    others = sample.filter((F.col("toxic") == 1) | (model.log_odds(F.col("words")) < 0))
+    n_others = others.filter("toxic = 0").count()
+    if not model.weights or not n_others:
+        return model
+    return fit_words(sample, telling_words(word_shares(others, n_toxic, n_others), F.col("u")), prior)
+
+
+def word_shares(sample: DataFrame, n_toxic: int, n_others: int) -> DataFrame:
+    """``word, p, u, z``: its shares of toxic and other documents, and how clearly they differ."""
+    both = (F.col("n_p") + F.col("n_u")) / (n_toxic + n_others)
+    return cut_lineage(
+        sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
+        .agg(F.sum("toxic").alias("n_p"), F.sum(1 - F.col("toxic")).alias("n_u"))
+        .filter(F.col("n_p") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * n_toxic))
+        .select("word", (F.col("n_p") / n_toxic).alias("p"), (F.col("n_u") / n_others).alias("u"), both.alias("both"))
+        .withColumn("z", (F.col("p") - F.col("u")) / F.sqrt(
+            F.col("both") * (1 - F.col("both")) * (1 / n_toxic + 1 / n_others) + 1e-12)))
+
+
+def telling_words(shares: DataFrame, clean: Column) -> list[str]:
+    """The words (at most ``MAX_FEATURES``) that mark toxic documents; ``clean`` is a word's share of clean ones."""
+    return [r["word"] for r in shares.filter((F.col("z") >= MIN_Z) & (F.col("p") >= MIN_LIFT * clean))
+            .orderBy(F.desc("z"), "word").limit(MAX_FEATURES).collect()]
+
+
+def fit_words(sample: DataFrame, features: list[str], prior: float) -> ToxicityModel:
+    """The model on these words."""
+    if not features:
+        return ToxicityModel({}, -5.0)
+    known = F.array(*[F.lit(f) for f in features])
     rows = sample.select("toxic", F.array_intersect("words", known).alias("found")).collect()
     column = {word: i for i, word in enumerate(features)}
     table, toxic = np.zeros((len(rows), len(features)), np.float32), np.array([r["toxic"] == 1 for r in rows])
     for i, r in enumerate(rows):
         table[i, [column[w] for w in r["found"]]] = 1
-    unlabelled = table if toxic.all() else np.vstack([table[~toxic], resampled(table[toxic], (~toxic).sum(), prior)])
-    weights, bias = fit_positive_unlabelled(table[toxic], unlabelled, prior)
-    bias -= cut_off(unlabelled @ weights + bias, prior)
+    weights, bias = fit_positive_unlabelled(table[toxic], table[~toxic], prior)
+    bias -= cut_off(table[~toxic] @ weights + bias, prior)
     return ToxicityModel(dict(zip(features, weights.tolist())), float(bias))
 
 
+def estimated_prior(counts: DataFrame, n_toxic: int, n_any: int) -> float:
+    """The toxic share of all documents, from words' shares ``p`` of toxic and ``u`` of all documents.
+
+    A word's share of all documents is at least the toxic share times ``p``, and
+    no more for words that only toxic documents use.  So the least ``u / p`` is
+    the estimate, with each share moved by its standard error, as rare words
+    would give too low a ratio by chance.
+    """
+    error = lambda name, n: F.sqrt(F.col(name) * (1 - F.col(name)) / n)
+    high, low = F.col("u") + error("u", n_any), F.col("p") - error("p", n_toxic)
+    least = counts.filter((low > 0) & (high > 0)).agg(F.min(high / low)).first()[0]
+    return min(least or 0.0, 1.0)
+
+
 def cut_off(scores: np.ndarray, prior: float) -> float:
     """Half way from a usual document to the lowest toxic one, if a share ``prior`` is toxic.
 
@@ -148,12 +191,6 @@ def cut_off(scores: np.ndarray, prior: float) -> float:
     return (middle + top.min()) / 2 if len(top) else 0.0
 
 
-def resampled(rows: np.ndarray, others: int, prior: float) -> np.ndarray:
-    """So many of ``rows``, evenly spread, that they are a share ``prior`` beside ``others``."""
-    n = max(1, round(others * prior / max(1e-6, 1 - prior)))
-    return rows[np.linspace(0, len(rows) - 1, n).astype(int)]
-
-
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document, by its whole text.
 
