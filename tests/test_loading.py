@@ -197,6 +197,23 @@ def test_load_history_counts_each_version_change(spark):
         before = now
 
 
+def test_waiting_feed_files_make_one_version(spark):
+    from quarry.streaming.ingest_stream import committed_versions, current_documents, load_history, start_stream_ingest
+
+    feed, store = tempfile.mkdtemp(prefix="quarry-feed-"), tempfile.mkdtemp(prefix="quarry-store-")
+    for i in range(3):
+        record = dict(ingest_seq=i, title=f"Title {i}", coredata={
+            "doi": f"10.1/n{i}", "pii": None, "pmid": None, "prism:publicationDate": {"year": None}})
+        _raw(spark, [record]).coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+    docs, chunks = _stored(spark)
+    q = start_stream_ingest(spark, os.path.join(feed, "part*"), docs, chunks, store)
+    q.processAllAvailable()
+    q.stop()
+    assert len(committed_versions(spark, store)) == 1
+    assert {f"10.1/n{i}" for i in range(3)} < {r.doc_id for r in current_documents(spark, store).collect()}
+    assert [r.total_records for r in load_history(spark, store, docs, chunks).collect()] == [3]
+
+
 def test_changed_chunk_text_gets_a_new_id(spark):
     from quarry.operators.loading import new_chunks
 
