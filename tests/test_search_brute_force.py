@@ -213,3 +213,34 @@ def test_probed_search_finds_nine_tenths_of_the_exact_hits(spark, data_root, sca
     for hit in exact:
         per_query.setdefault(hit[0], []).append(hit in found)
     assert np.mean([np.mean(hits) for hits in per_query.values()]) >= 0.9
+
+
+def test_scores_are_held_tile_by_tile(monkeypatch):
+    import pyarrow as pa
+    from quarry.operators import scoring
+
+    monkeypatch.setattr(scoring, "MAX_VECTORS_AT_ONCE", 7)
+    batches = [pa.RecordBatch.from_pydict({"v": list(range(20))}), pa.RecordBatch.from_pydict({"v": pa.array([], pa.int64())})]
+    assert [b.num_rows for b in scoring._slices(iter(batches))] == [7, 7, 6]
+
+
+def test_small_tiles_give_the_same_scores(spark, monkeypatch):
+    from quarry.operators import scoring
+
+    random = np.random.default_rng(3)
+    table = lambda n, name: spark.createDataFrame(
+        [(i, [float(x) for x in random.integers(-3, 4, 8)]) for i in range(n)], f"{name} bigint, embedding array<float>")
+    vectors, queries = table(60, "vec_id").coalesce(1).cache(), table(9, "query_id").cache()
+
+    def scores(**kwargs):
+        rows = scoring.score_against_queries(vectors, queries, ["vec_id"], **kwargs).collect()
+        return sorted((r.query_id, r.vec_id, -2 if r.similarity is None else round(r.similarity, 9)) for r in rows)
+
+    everything, apart = scores(keep_all=True), scores(threshold=0.2, exclude_self="vec_id")
+    best = [sorted((s for q, _, s in everything if q == i), reverse=True)[:5] for i in range(9)]
+    monkeypatch.setattr(scoring, "MAX_VECTORS_AT_ONCE", 11)
+    monkeypatch.setattr(scoring, "MAX_SCORES_AT_ONCE", 25)
+    assert len(everything) == 540 and scores(keep_all=True) == everything
+    assert scores(threshold=0.2, exclude_self="vec_id") == apart
+    top = scores(keep_top=5)
+    assert [sorted((s for q, _, s in top if q == i), reverse=True)[:5] for i in range(9)] == best
