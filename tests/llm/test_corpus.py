@@ -232,3 +232,12 @@ def test_repeated_passages_of_short_sentences(spark):
     gone = {at for r in found if r.removed for at in range(r.start, r.end)}
     begin = texts[6].index(short)
     assert set(range(begin, begin + len(short))) <= gone
+
+
+def test_no_link_of_a_large_bucket_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK", 64, raising=False)
+    members = spark.range(200).selectExpr("id", "7L as key")
+    sketches = members.selectExpr("id", "unhex(repeat('0a', 64)) as draws")
+    links, roots = linking.linked_members(members, sketches, lambda pairs: pairs.filter("id + hub = 199"))
+    assert {(r.hub, r.id) for r in links.collect()} == {(i, 199 - i) for i in range(100)}
+    assert {r.id: r.root for r in roots.collect()} == {i: min(i, 199 - i) for i in range(200)}
