@@ -237,3 +237,26 @@ def test_lookups_by_status_and_identifier(spark):
     found = lookups.documents_by_identifier(documents, names).collect()
     assert sorted((r.identifier, r.document_id, r.matched_on) for r in found) == [
         ("10.1/x", "a", "both"), ("10.1/x", "b", "doi"), ("S2", "c", "doc_id")]
+
+
+def test_load_jobs_clean_the_feed_once(spark, sf001, monkeypatch):
+    from quarry.operators import loading
+    from quarry.plans import jobs
+
+    cleaned, prepare = spark.sparkContext.accumulator(0), loading.prepared_records
+
+    def counted(batches):
+        for batch in batches:
+            cleaned.add(batch.num_rows)
+            yield batch
+
+    def prepared(raw):
+        rows = prepare(raw)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(loading, "prepared_records", prepared)
+    records = prepare(jobs.corpus.read_articles(spark, os.path.join(sf001, "articles.parquet"))).count()
+    for job in (jobs.load_summary, jobs.replace_chunks):
+        before = cleaned.value
+        job(spark, sf001).collect()
+        assert cleaned.value - before == records > 0
