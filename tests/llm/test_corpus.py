@@ -241,3 +241,18 @@ def test_no_link_of_a_large_bucket_is_left_out(spark, monkeypatch):
     links, roots = linking.linked_members(members, sketches, lambda pairs: pairs.filter("id + hub = 199"))
     assert {(r.hub, r.id) for r in links.collect()} == {(i, 199 - i) for i in range(100)}
     assert {r.id: r.root for r in roots.collect()} == {i: min(i, 199 - i) for i in range(200)}
+
+
+def test_texts_just_below_the_limit_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up copies; nearly all pairs look alike, few are similar enough.
+    rng = random.Random(13)
+    original = sentence(rng, 300)
+    texts = {i: edited(rng, original, 3).replace("changed", f"w{i}") for i in range(120)}
+    similar, counts = near_duplicates.similar_pairs, []
+
+    def counted(pairs, *rest):
+        counts.append(pairs.count())
+        return similar(pairs, *rest)
+    monkeypatch.setattr(near_duplicates, "similar_pairs", counted)
+    assert near_duplicates.near_duplicate_classes(corpus(spark, texts)).count() == len(texts)
+    assert 0 < sum(counts) < 16 * len(texts)
