@@ -260,3 +260,12 @@ def test_load_jobs_clean_the_feed_once(spark, sf001, monkeypatch):
         before = cleaned.value
         job(spark, sf001).collect()
         assert cleaned.value - before == records > 0
+
+
+def test_a_load_keeps_its_tables_well_compressed(spark, tmp_path):
+    import pyarrow.parquet as pq
+    from quarry.plans import ingest
+
+    ingest._write(spark.range(5).selectExpr("string(id) as text"), str(tmp_path / "rows"))
+    file = next((tmp_path / "rows").glob("*.parquet"))
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
