@@ -244,3 +244,12 @@ def test_small_tiles_give_the_same_scores(spark, monkeypatch):
     assert scores(threshold=0.2, exclude_self="vec_id") == apart
     top = scores(keep_top=5)
     assert [sorted((s for q, _, s in top if q == i), reverse=True)[:5] for i in range(9)] == best
+
+
+def test_vectors_of_one_large_partition_are_spread_before_training(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "MAX_VECTORS_PER_PARTITION", 100)
+    vectors = spark.range(0, 1000, 1, 1).selectExpr("array(float(id), 1f) as embedding")
+    spread = vector_index.in_bounded_partitions(vectors)
+    assert max(len(p) for p in spread.rdd.glom().collect()) <= 200 and spread.count() == 1000
+    few = vectors.limit(50)
+    assert vector_index.in_bounded_partitions(few) is few
