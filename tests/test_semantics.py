@@ -5,9 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions import text
 from quarry.functions.stemmer import stem
 from quarry.operators import chunking, cleaning, loading, search, textindex
 from quarry.operators.scoring import score_against_queries
+from quarry.plans import feed
 from quarry.schemas import RAW_ARTICLE
 
 
@@ -283,3 +285,17 @@ def test_lexemes_keep_digit_tokens(spark):
 def test_word_count_expression(spark):
     df = spark.createDataFrame([("",), ("  a\tb c  ",), (None,)], "t string")
     assert [r.n for r in df.select(chunking.word_count(F.col("t")).alias("n")).collect()] == [0, 3, None]
+
+
+def test_feed_records_are_read_from_one_cleaned_copy(spark):
+    chosen = feed.chosen_records(raw_rows(spark, [{"title": " a "}, {"title": "b"}]))
+    assert chosen.inputFiles()
+    assert sorted(r.title for r in chosen.collect()) == ["a", "b"]
+
+
+def test_strip_removes_what_python_calls_white_space(spark):
+    blanks = "".join(c for c in map(chr, range(0x3100)) if c.isspace())
+    texts = [blanks + "a" + blanks + "b" + blanks, blanks, "", "\u200bx\u180e", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(text.strip("t")).collect()
+    assert [r[0] for r in rows] == [t and t.strip() for t in texts]
+    assert text.WS_CHARS == blanks
