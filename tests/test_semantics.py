@@ -287,6 +287,18 @@ def test_word_count_expression(spark):
     assert [r.n for r in df.select(chunking.word_count(F.col("t")).alias("n")).collect()] == [0, 3, None]
 
 
+def test_common_lexemes_alone_make_no_match_candidates(spark):
+    postings = spark.createDataFrame(
+        [("cell", d, "body") for d in range(50)] + [("wall", d, "body") for d in range(0, 50, 2)]
+        + [("xylem", 4, "body"), ("xylem", 5, "title"), ("xylem", 6, "title"), ("cell", 6, "title"), ("wall", 6, "title")],
+        "lexeme string, document_id int, field string")
+    analyzed = spark.createDataFrame([(1, ["cell", "wall", "xylem"], 3), (2, ["cell", "wall", "absent"], 3), (3, [], 0)],
+                                     "query_id bigint, lexemes array<string>, n_terms int")
+    compared = textindex.fields_to_compare(postings, textindex.query_terms(analyzed))
+    assert sorted((r.query_id, r.document_id) for r in compared.collect()) == [(1, 4), (1, 5), (1, 6)]
+    assert sorted(map(tuple, textindex.match_fulltext(postings, analyzed).collect())) == [(1, 4, ["body"]), (1, 6, ["title"])]
+
+
 def test_feed_records_are_read_from_one_cleaned_copy(spark):
     chosen = feed.chosen_records(raw_rows(spark, [{"title": " a "}, {"title": "b"}]))
     assert chosen.inputFiles()
