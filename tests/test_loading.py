@@ -269,3 +269,21 @@ def test_a_load_keeps_its_tables_well_compressed(spark, tmp_path):
     ingest._write(spark.range(5).selectExpr("string(id) as text"), str(tmp_path / "rows"))
     file = next((tmp_path / "rows").glob("*.parquet"))
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_texts_are_indexed_once_before_their_postings_are_sorted(spark, sf001, monkeypatch):
+    from quarry.plans import jobs
+
+    indexed, build = spark.sparkContext.accumulator(0), jobs.textindex.build_text_index
+
+    def counted(batches):
+        for batch in batches:
+            indexed.add(batch.num_rows)
+            yield batch
+
+    def built(documents):
+        rows = build(documents)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(jobs.textindex, "build_text_index", built)
+    assert jobs.build_text_index(spark, sf001).count() == indexed.value > 0
