@@ -58,3 +58,16 @@ def test_phrases_in_several_buffers_and_ranges(spark, monkeypatch):
     rows = made_up(1)
     assert sorted(tuple(r) for r in collocations.collocations(spark.createDataFrame(rows, SCHEMA)).collect()) == expected(rows, 10, 2000)
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_frequent_phrases_are_counted_in_full(spark):
+    texts = spark.createDataFrame([("en", "seldom seen " * 9), ("en", "often seen " * 6), ("en", "often seen " * 6)],
+                                  "lang string, text string").coalesce(1)
+    bits = collocations.frequent_sizes(texts, [1, 2], None, 10, 5)
+    counted = collocations.count_marked(texts, bits, 2).filter("size > 0").collect()
+    assert {(r.phrase, r.n) for r in counted} == {("often", 12), ("seen", 21), ("often seen", 12), ("seen often", 10)}
+
+
+def test_a_support_of_several_hundred(spark):
+    rows = [(1, "state of the art " * 700, "en", None), (2, "of the state " * 500, "en", None)]
+    assert sorted(tuple(r) for r in collocations.collocations(spark.createDataFrame(rows, SCHEMA), 600).collect()) == expected(rows, 600, 2000)
